@@ -166,6 +166,7 @@ def regrid(chunks: DataFrame, grid: tuple[int, int, int]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 POOL_PARAMS = ["fx", "fy", "fz", "cx", "cy", "cz", "sx", "sy", "sz"]
+MODE, MEAN = "mode", "mean"
 
 _PIECE_SCHEMA = T.StructType(
     [
@@ -182,6 +183,7 @@ _PIECE_SCHEMA = T.StructType(
         T.StructField("nz", _INT),
         T.StructField("values", T.BinaryType()),
         T.StructField("counts", T.BinaryType()),
+        T.StructField("method", T.StringType()),
     ]
     + [T.StructField(p, _INT) for p in POOL_PARAMS]
 )
@@ -196,14 +198,15 @@ def _ceil_div(a: int, b: int) -> int:
     return -(-a // b)
 
 
-def _pool_pieces(mode: bool):
+def _pool_pieces(exact: bool):
     """Map side: cut each source chunk by target chunk; for means, pre-reduce to per-cell (sum, count)."""
 
     def run(batches):
         for pdf in batches:
             out = []
-            has_sums = "sums" in pdf.columns
+            has_sums = exact and "sums" in pdf.columns
             for r in pdf.itertuples(index=False):
+                mode = r.method == MODE
                 f = (r.fx, r.fy, r.fz)
                 span = (r.cx * r.fx, r.cy * r.fy, r.cz * r.fz)  # source voxels covered by one target chunk
                 if has_sums and r.sums is not None:
@@ -223,7 +226,7 @@ def _pool_pieces(mode: bool):
                             if mode:
                                 vals = src_sum[sl].astype("<u2")
                                 out.append((r.layer_id, r.mip + 1, *t, xa, ya, za, xb - xa, yb - ya, zb - za,
-                                            vals.tobytes(), None, *params))
+                                            vals.tobytes(), None, r.method, *params))
                                 continue
                             # Cell-aligned window around the piece, so partial cells sum correctly.
                             lo = (xa // f[0] * f[0], ya // f[1] * f[1], za // f[2] * f[2])
@@ -238,17 +241,18 @@ def _pool_pieces(mode: bool):
                             cc = wc.reshape(cs.shape[0], f[2], cs.shape[1], f[1], cs.shape[2], f[0]).sum(axis=(1, 3, 5))
                             out.append((r.layer_id, r.mip + 1, *t, lo[0] // f[0], lo[1] // f[1], lo[2] // f[2],
                                         cs.shape[2], cs.shape[1], cs.shape[0],
-                                        cs.astype("<i8").tobytes(), cc.astype("<i4").tobytes(), *params))
+                                        cs.astype("<i8").tobytes(), cc.astype("<i4").tobytes(), r.method, *params))
             yield pd.DataFrame(out, columns=_PIECE_COLS)
 
     return run
 
 
-def _pool_assemble(mode: bool):
+def _pool_assemble():
     """Reduce side: one target chunk per group."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         r0 = pdf.iloc[0]
+        mode = r0.method == MODE
         fx, fy, fz, cx, cy, cz, sx, sy, sz = (int(r0[p]) for p in POOL_PARAMS)
         tx, ty, tz = int(r0.tx), int(r0.ty), int(r0.tz)
         X0, Y0, Z0 = tx * cx, ty * cy, tz * cz
@@ -295,17 +299,16 @@ def _pool_assemble(mode: bool):
     return run
 
 
-def pool_level(level: DataFrame, params: DataFrame, method: str, exact: bool = False) -> DataFrame:
+def pool_level(level: DataFrame, params: DataFrame, exact: bool = False) -> DataFrame:
     """Make the next mip of every layer from chunks of the current one.
 
-    ``params`` has one row per layer: factors fx, fy, fz, output chunk size cx, cy, cz and output
-    extent sx, sy, sz. ``method`` is 'mean' (floor of the mean of voxels present) or 'mode' (most
-    frequent value, ties to the lowest). With ``exact`` a mean level pools the exact ``sums`` and
+    ``params`` has one row per layer: ``method`` ('mean': floor of the mean of the voxels present;
+    'mode': most frequent value, ties to the lowest), factors fx, fy, fz, output chunk size cx, cy,
+    cz and output extent sx, sy, sz. With ``exact`` a mean level pools the exact ``sums`` and
     ``counts`` of its input instead of the floored values, so every level equals a direct mean over
     mip 0. Returns chunks with ``sums`` and ``counts`` for chaining.
     """
-    mode = method == "mode"
-    cols = CHUNK_COLS + (["sums", "counts"] if exact and not mode and "sums" in level.columns else [])
-    src = level.select(*cols).join(params.select("layer_id", *POOL_PARAMS), "layer_id")
-    pieces = src.mapInPandas(_pool_pieces(mode), _PIECE_SCHEMA)
-    return pieces.groupBy("layer_id", "mip", "tx", "ty", "tz").applyInPandas(_pool_assemble(mode), LEVEL_SCHEMA)
+    cols = CHUNK_COLS + (["sums", "counts"] if exact and "sums" in level.columns else [])
+    src = level.select(*cols).join(params.select("layer_id", "method", *POOL_PARAMS), "layer_id")
+    pieces = src.mapInPandas(_pool_pieces(exact), _PIECE_SCHEMA)
+    return pieces.groupBy("layer_id", "mip", "tx", "ty", "tz").applyInPandas(_pool_assemble(), LEVEL_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,6 +13,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,3 +38,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for layer output")
     return root.removeprefix("file:").rstrip("/") or "/"
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's output, inside the session's checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materializer(folder: str):
+    """Returns ``store(df, name)``: write ``df`` as parquet under ``folder`` and read it back.
+
+    Storing a level before the next is made cuts the lineage, so a lost executor costs one
+    level's recomputation, not the whole pyramid.
+    """
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    return store
