@@ -19,6 +19,7 @@ from voxelframe.operators import mesh as M
 from voxelframe.operators import progress as P
 from voxelframe.operators import pyramid as PY
 from voxelframe.operators import requests as R
+from voxelframe.plans import builds as B
 from voxelframe.session import materializer, run_folder, table
 from voxelframe.sources import ingest as I
 from voxelframe.sources import listing as LS
@@ -429,3 +430,91 @@ def unnamed_labels_report(spark, folder):
     return counts.join(names, ["atlas", "label"], "left_anti").select(
         F.col("layer_id").alias("layer_path"), "label", "atlas", F.col("n_voxels").cast("bigint")
     )
+
+
+# --- builds -----------------------------------------------------------------------------
+
+def _build(spark, folder, kinds, ingest_only=False) -> B.BuildResult:
+    t = _t(spark, folder)
+    run = run_folder(spark, "build")
+    return B.build_layers(t.stack_jobs, t.source_files, t.plane_marks, kinds, run + "/layers",
+                          materializer(run + "/work"), ingest_only=ingest_only)
+
+
+def build_raw_image_layer(spark, folder):
+    return _build(spark, folder, ("raw",)).stats
+
+
+def build_stitched_image_layer(spark, folder):
+    return _build(spark, folder, ("stitched",)).stats
+
+
+def build_blended_image_layer(spark, folder):
+    return _build(spark, folder, ("blended",)).stats
+
+
+def build_downsized_image_layer(spark, folder):
+    return _build(spark, folder, ("downsized",)).stats
+
+
+def build_registered_image_layer(spark, folder):
+    return _build(spark, folder, ("registered",)).stats
+
+
+def build_fixed_label_layer(spark, folder):
+    return _build(spark, folder, ("labels_fixed",)).stats
+
+
+def build_corrected_image_layer(spark, folder):
+    return _build(spark, folder, ("corrected",)).stats
+
+
+def build_adaptive_label_layer(spark, folder):
+    return _build(spark, folder, ("labels_adaptive",)).stats
+
+
+def build_atlas_mesh_layer(spark, folder):
+    return _build(spark, folder, ("atlas_mesh",)).extra["mesh"]
+
+
+def record_plane_progress(spark, folder):
+    return _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS, ingest_only=True).progress
+
+
+def publish_layer_info(spark, folder):
+    t = _t(spark, folder)
+    reqs = R.accepted_requests(t.stack_jobs, t.source_files)
+    store = materializer(run_folder(spark, "publish"))
+    scales = store(B.layer_scales(reqs, t.source_files), "scales")
+    S.write_documents(B.info_documents(scales), run_folder(spark, "layers")).count()
+    return B.publish_rows(scales)
+
+
+def write_layer_chunks(spark, folder):
+    t = _t(spark, folder)
+    reqs = R.accepted_requests(t.stack_jobs, t.source_files)
+    scales = B.layer_scales(reqs, t.source_files).filter(F.col("mip") == 0)
+    tiles = ch.cut(I.ingest_chunks(reqs, t.source_files), C.INGEST_CHUNK)
+    store = materializer(run_folder(spark, "receipts"))
+    return store(S.write_chunks(tiles, scales, run_folder(spark, "layers")), "receipts")
+
+
+def run_requested_builds(spark, folder):
+    t = _t(spark, folder)
+    result = _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS)
+    n_chunks = result.stats.groupBy("layer_id").agg(F.count(F.lit(1)).alias("n_chunks"))
+    blocked = R.validate_requests(t.stack_jobs, t.source_files).filter("blocking").select("layer_id").distinct()
+    mips = None
+    for kind, n in B.N_MIPS.items():
+        cond = F.col("kind") == kind
+        mips = F.when(cond, F.lit(n)) if mips is None else mips.when(cond, F.lit(n))
+    out = t.stack_jobs.select("layer_id", "kind").join(blocked.withColumn("_rej", F.lit(True)), "layer_id", "left").join(
+        n_chunks, "layer_id", "left"
+    )
+    rejected = F.col("_rej").isNotNull()
+    return out.select(
+        "layer_id", "kind",
+        F.when(rejected, "rejected").otherwise("built").alias("status"),
+        F.when(rejected, 0).otherwise(mips).cast("int").alias("n_mips"),
+        F.when(rejected, 0).otherwise(F.coalesce("n_chunks", F.lit(0))).cast("bigint").alias("n_chunks"),
+    )
