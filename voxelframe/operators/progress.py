@@ -48,10 +48,15 @@ def _all_planes(depths: DataFrame) -> DataFrame:
     return d.select("layer_id", "axis", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("idx"), "n_available")
 
 
+def accepted_depths(jobs: DataFrame, files: DataFrame) -> DataFrame:
+    """request_depths of the requests that validation does not reject."""
+    accepted = accepted_requests(jobs, files)
+    return request_depths(jobs, files).join(accepted.select("layer_id"), "layer_id", "left_semi")
+
+
 def pending_planes(jobs: DataFrame, files: DataFrame, marks: DataFrame) -> DataFrame:
     """Plane indices still to do for each accepted request: layer_id, axis, idx."""
-    accepted = accepted_requests(jobs, files)
-    depths = request_depths(jobs, files).join(accepted.select("layer_id"), "layer_id", "left_semi")
+    depths = accepted_depths(jobs, files)
     done = counted_marks(marks, depths).select("layer_id", "axis", "idx")
     return _all_planes(depths).join(done, ["layer_id", "axis", "idx"], "left_anti").select("layer_id", "axis", "idx")
 

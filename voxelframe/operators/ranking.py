@@ -4,6 +4,9 @@ A plain ``row_number().over(Window.partitionBy(key).orderBy(col))`` puts every
 row of a key into one task; one request can hold a large share of all slice
 files. Here the rows are range-partitioned on (key, order), each task ranks its
 own sorted run, and a small table of per-task counts gives each run its offset.
+The ranked runs are checkpointed before the counts are taken: range boundaries come
+from sampling, so two evaluations of the same plan may cut the runs differently,
+and the offsets must be computed from the very runs they are added to.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxelframe.session import cut_lineage
+
 
 def rank_within(df: DataFrame, key: str, order: str, out: str = "idx") -> DataFrame:
     """Add ``out``: the 0-based position of ``order`` among rows of the same ``key``.
@@ -42,7 +47,7 @@ def rank_within(df: DataFrame, key: str, order: str, out: str = "idx") -> DataFr
             pdf["_local"] = ranks
             yield pdf
 
-    local = ranged.mapInPandas(local_ranks, schema)
+    local = cut_lineage(ranged.mapInPandas(local_ranks, schema))
     counts = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelframe.functions import constants as C
+from voxelframe.session import cut_lineage
 from voxelframe.sources.decode import probe_files
 from voxelframe.sources.listing import file_listing, indexed_stack_files
 
@@ -146,7 +147,7 @@ def measured_extents(jobs: DataFrame, files: DataFrame) -> DataFrame:
         .select("layer_id", F.col("width").alias("size_x"), F.col("height").alias("size_y"),
                 F.col("n_pages").alias("size_z"), F.lit(1).cast("bigint").alias("n_files"))
     )
-    return stack_ext.unionByName(vol_ext)
+    return cut_lineage(stack_ext.unionByName(vol_ext))
 
 
 _ALWAYS_MEASURED = ("corrected", "labels_fixed", "labels_adaptive") + C.VOLUME_KINDS
@@ -242,7 +243,7 @@ def validate_requests(jobs: DataFrame, files: DataFrame) -> DataFrame:
     checks.append(("bad_samples", is_vol & (F.col("has_nan") == 1), F.lit("NaN or infinite samples")))
 
     rows = F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), detail.alias("detail"))) for rule, cond, detail in checks])
-    return (
+    return cut_lineage(
         base.select("layer_id", F.explode(F.array_compact(rows)).alias("v"))
         .select("layer_id", F.col("v.rule").alias("rule"), F.col("v.detail").alias("detail"))
         .withColumn("blocking", ~F.col("rule").isin(*NON_BLOCKING_RULES))

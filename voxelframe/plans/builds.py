@@ -21,6 +21,7 @@ from voxelframe.operators import mesh as M
 from voxelframe.operators import progress as P
 from voxelframe.operators import pyramid as PY
 from voxelframe.operators import requests as R
+from voxelframe.session import cut_lineage
 from voxelframe.sources import ingest as I
 from voxelframe.sources import store as S
 
@@ -63,6 +64,7 @@ def layer_scales(jobs: DataFrame, files: DataFrame) -> DataFrame:
         *[F.col(f"res_{a}").cast("bigint").alias(f"res_{a}") for a in "xyz"],
         *[c.alias(f"chunk_{a}") for c, a in zip(chunk0, "xyz")],
     )
+    mip0 = cut_lineage(mip0)
     adaptive = PY.adaptive_factors(mip0.filter(kind.isin(*ADAPTIVE_KINDS)).select("layer_id", "size_x", "size_y", "size_z"))
     levels = [mip0]
     prev = mip0
@@ -93,7 +95,7 @@ def layer_scales(jobs: DataFrame, files: DataFrame) -> DataFrame:
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    return out.withColumn("scale_key", _scale_key())
+    return cut_lineage(out.withColumn("scale_key", _scale_key()))
 
 
 def publish_rows(scales: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ from voxelframe.session import materializer, run_folder, table
 from voxelframe.sources import ingest as I
 from voxelframe.sources import listing as LS
 from voxelframe.sources import store as S
+from voxelframe.streaming import arrivals as AR
+from voxelframe.streaming import trackers as TR
+from voxelframe.streaming.runner import table_stream
 
 
 class Tables:
@@ -518,3 +521,29 @@ def run_requested_builds(spark, folder):
         F.when(rejected, 0).otherwise(mips).cast("int").alias("n_mips"),
         F.when(rejected, 0).otherwise(F.coalesce("n_chunks", F.lit(0))).cast("bigint").alias("n_chunks"),
     )
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def stream_layer_completion(spark, folder):
+    t = _t(spark, folder)
+    marks = table_stream(spark, folder, "plane_marks")
+    return TR.layer_completion(spark, marks, t.stack_jobs, t.source_files, run_folder(spark, "layer-completion"))
+
+
+def stream_late_slices(spark, folder):
+    t = _t(spark, folder)
+    listing = table_stream(spark, folder, "source_files")
+    return TR.late_slices(spark, listing, t.stack_jobs, t.source_files, run_folder(spark, "late-slices"))
+
+
+def stream_chunk_arrivals(spark, folder):
+    t = _t(spark, folder)
+    chunks = table_stream(spark, folder, "chunk_files")
+    return TR.chunk_arrivals(spark, chunks, t.layer_docs, run_folder(spark, "chunk-arrivals"))
+
+
+def ingest_arriving_slices(spark, folder):
+    t = _t(spark, folder)
+    arrivals = table_stream(spark, folder, "source_files")
+    return AR.ingest_arriving_slices(spark, arrivals, t.stack_jobs, run_folder(spark, "arriving-slices"))

@@ -8,10 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "voxelframe") -> SparkSession:
-    """A session tuned for chunk payloads: AQE on, UTC, Arrow batches sized for ~2 MiB rows."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "voxelframe", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session tuned for chunk payloads: AQE on, UTC, Arrow batches sized for ~2 MiB rows.
+
+    ``checkpoint_dir`` names the shared folder that layer output and lineage cuts go to; on a
+    cluster it must be visible to every executor.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
@@ -40,13 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local-mode session without one gets a fresh temporary folder; on a cluster an unset
     folder is an error, since task-local disks are not shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for layer output")
         root = tempfile.mkdtemp(prefix="voxelframe-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.removeprefix("file:").rstrip("/") or "/"
 
 
@@ -68,3 +79,13 @@ def materializer(folder: str):
         return df.sparkSession.read.parquet(path)
 
     return store
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store a table in the checkpoint folder and continue from the stored copy.
+
+    Used for small per-request tables (extents, violations, scales) that many later steps
+    join with: the stored copy keeps every later plan small and computes the table once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -117,6 +117,13 @@ def decode_planes(index: DataFrame, files: DataFrame) -> DataFrame:
     return joined.select("layer_id", "z", "path", "content").mapInPandas(_decode_slices, PLANE_SCHEMA)
 
 
+def decode_slice_content(rows: DataFrame) -> DataFrame:
+    """Decode the first page of rows that carry their bytes (layer_id, z, path, content)."""
+    return rows.select("layer_id", F.col("z").cast("int").alias("z"), "path", "content").mapInPandas(
+        _decode_slices, PLANE_SCHEMA
+    )
+
+
 def _decode_volumes(batches):
     cols = PLANE_SCHEMA.fieldNames()
     for pdf in batches:

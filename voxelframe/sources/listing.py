@@ -124,7 +124,7 @@ def _like_escape(col: Column) -> Column:
     return F.regexp_replace(col, r"([\\%_])", r"\\$1")
 
 
-def _sheet_channel_patterns(jobs: DataFrame) -> DataFrame:
+def sheet_channel_patterns(jobs: DataFrame) -> DataFrame:
     """LIKE pattern per raw request; '_' and '%' in its parameters are matched literally."""
     return jobs.filter(F.col("kind") == "raw").select(
         "layer_id",
@@ -142,7 +142,7 @@ def select_sheet_channel(jobs: DataFrame, files: DataFrame) -> DataFrame:
     """Raw requests keep '*RawDataStack*{sheet}*Filter000{channel}*tif' files only: layer_id, path."""
     return (
         list_stack_files(jobs, files)
-        .join(_sheet_channel_patterns(jobs), "layer_id")
+        .join(sheet_channel_patterns(jobs), "layer_id")
         .filter(F.expr("substring_index(path, '/', -1) like pattern"))
         .select("layer_id", "path")
     )
@@ -153,7 +153,7 @@ def stack_files(jobs: DataFrame, files: DataFrame) -> DataFrame:
     return (
         list_stack_files(jobs, files)
         .join(jobs.select("layer_id", "kind"), "layer_id")
-        .join(_sheet_channel_patterns(jobs), "layer_id", "left")
+        .join(sheet_channel_patterns(jobs), "layer_id", "left")
         .filter((F.col("kind") != "raw") | F.expr("coalesce(substring_index(path, '/', -1) like pattern, false)"))
         .drop("pattern", "kind")
     )

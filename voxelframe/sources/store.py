@@ -89,8 +89,17 @@ def chunk_listing(chunk_files: DataFrame, scales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("_h").alias("n_contents"),
     )
+    return match_chunk_paths(per_path, scales)
+
+
+def match_chunk_paths(rows: DataFrame, scales: DataFrame) -> DataFrame:
+    """Rows with a chunk ``path`` matched to their document's scale by folder and scale key.
+
+    Adds name, scale_key, layer_path, mip, the scale's sizes and chunk sizes, the box columns
+    x0..z1 (null when the name is not a box) and on_grid: the box is one of the scale's grid boxes.
+    """
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    named = per_path.select(
+    named = rows.select(
         "*",
         F.substring_index("path", "/", -1).alias("name"),
         F.substring_index(folder, "/", -1).alias("scale_key"),
