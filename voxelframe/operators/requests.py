@@ -52,12 +52,11 @@ def objective_resolution(jobs: DataFrame) -> DataFrame:
     """Voxel size in nm of microscope requests: layer_id, res_x, res_y, res_z (null when unusable)."""
     kind, obj, zs = F.col("kind"), F.col("objective"), F.col("z_step_um")
     xy = None
-    for name, nm in C.OBJECTIVE_XY_NM.items():
-        allowed = [k for k, objs in C.KIND_OBJECTIVES.items() if name in objs]
-        cond = kind.isin(*allowed) & (obj == name)
-        xy = F.when(cond, F.lit(nm)) if xy is None else xy.when(cond, F.lit(nm))
-    xy = xy.when(kind == "labels_fixed", F.lit(C.LABELS_FIXED_XY_NM))
+    # Annotation stacks have fixed in-plane sizes; other kinds take their objective's (exact name).
+    xy = F.when(kind == "labels_fixed", F.lit(C.LABELS_FIXED_XY_NM))
     xy = xy.when(kind == "labels_adaptive", F.lit(C.LABELS_ADAPTIVE_NM[0]))
+    for name, nm in C.OBJECTIVE_XY_NM.items():
+        xy = xy.when(obj == name, F.lit(nm))
     z = F.when(kind == "labels_adaptive", F.lit(C.LABELS_ADAPTIVE_NM[2])).when(_usable_z(zs), _z_nm(zs))
     ok = xy.isNotNull() & z.isNotNull()
     return jobs.filter(kind.isin(*C.STACK_KINDS)).select(
@@ -254,3 +253,70 @@ def accepted_requests(jobs: DataFrame, files: DataFrame) -> DataFrame:
     """Requests with no blocking violation."""
     blocked = validate_requests(jobs, files).filter("blocking").select("layer_id").distinct()
     return jobs.join(blocked, "layer_id", "left_anti")
+
+
+# Reference SQL (DuckDB, over the tables as views) for the request catalog.
+
+# Input location and layer path of every request.
+SOURCE_PATHS_SQL = """
+SELECT layer_id,
+    CASE kind
+        WHEN 'downsized' THEN source_dir || '/' || subfolder || '_resized_ch' || printf('%02d', channel_index)
+            || '_resampledforelastix.tif'
+        WHEN 'registered' THEN CASE WHEN channel_role = 'regch' THEN source_dir || '/result.1.tif'
+            ELSE source_dir || '/' || subfolder || '_resized_ch' || printf('%02d', channel_index) || '/result.tif' END
+        WHEN 'atlas_mesh' THEN source_dir || '/annotation_25um_16bit_hierarch_labels.tif'
+        ELSE source_dir
+    END AS source_path,
+    out_dir || '/' || layer_name AS layer_path
+FROM stack_jobs
+"""
+
+# Voxel size of microscope requests from the objective (x, y) and the z step (z), null when unusable.
+OBJECTIVE_RESOLUTION_SQL = """
+WITH r AS (
+    SELECT layer_id,
+        CASE WHEN kind = 'labels_fixed' THEN 5000
+             WHEN kind = 'labels_adaptive' THEN 1866
+             WHEN objective = '4x' THEN 1630
+             WHEN objective = '1.3x' THEN 5000
+             WHEN objective = '1.1x' THEN 5909
+             WHEN objective = '3.6x' THEN 1866 END AS xy,
+        CASE WHEN kind = 'labels_adaptive' THEN 10000
+             WHEN z_step_um > 0 AND NOT isnan(z_step_um) THEN CAST(trunc(z_step_um * 1000.0) AS BIGINT) END AS z
+    FROM stack_jobs
+    WHERE kind IN ('raw', 'stitched', 'blended', 'corrected', 'labels_fixed', 'labels_adaptive')
+)
+SELECT layer_id,
+    CAST(CASE WHEN xy IS NOT NULL AND z IS NOT NULL THEN xy END AS BIGINT) AS res_x,
+    CAST(CASE WHEN xy IS NOT NULL AND z IS NOT NULL THEN xy END AS BIGINT) AS res_y,
+    CAST(CASE WHEN xy IS NOT NULL AND z IS NOT NULL THEN z END AS BIGINT) AS res_z
+FROM r
+"""
+
+# Voxel size of registered and downsized volumes from the first atlas key found in the name.
+ATLAS_RESOLUTION_SQL = """
+WITH m AS (
+    SELECT layer_id, kind,
+        CASE WHEN kind = 'registered' THEN
+            CASE WHEN contains(lower(atlas_name), 'princeton') THEN 'princeton'
+                 WHEN contains(lower(atlas_name), 'allen') THEN 'allen'
+                 WHEN contains(lower(atlas_name), 'paxinos') THEN 'paxinos' END
+        ELSE
+            CASE WHEN contains(lower(atlas_name), 'allen') THEN 'allen'
+                 WHEN contains(lower(atlas_name), 'princeton') THEN 'princeton'
+                 WHEN contains(lower(atlas_name), 'paxinos') THEN 'paxinos' END
+        END AS atlas
+    FROM stack_jobs
+    WHERE kind IN ('registered', 'downsized')
+),
+sizes(atlas, x, y, z) AS (
+    VALUES ('princeton', 20000, 20000, 20000), ('allen', 25000, 25000, 25000), ('paxinos', 10000, 100000, 10000)
+)
+SELECT m.layer_id, m.atlas,
+    CAST(CASE WHEN m.kind = 'downsized' THEN trunc(round(s.x::DOUBLE / 1.3, 1)) ELSE s.x END AS BIGINT) AS res_x,
+    CAST(CASE WHEN m.kind = 'downsized' THEN trunc(round(s.y::DOUBLE / 1.3, 1)) ELSE s.y END AS BIGINT) AS res_y,
+    CAST(CASE WHEN m.kind = 'downsized' THEN trunc(round(s.z::DOUBLE / 1.3, 1)) ELSE s.z END AS BIGINT) AS res_z,
+    CASE WHEN m.atlas = 'paxinos' THEN 'y' ELSE 'z' END AS slice_axis
+FROM m LEFT JOIN sizes s ON s.atlas = m.atlas
+"""
