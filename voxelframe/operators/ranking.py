@@ -27,32 +27,41 @@ def rank_within(df: DataFrame, key: str, order: str, out: str = "idx") -> DataFr
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, key, order).sortWithinPartitions(key, order)
+    ranged = (
+        df.withColumnRenamed(key, _KEY)
+        .repartitionByRange(n_parts, _KEY, order)
+        .sortWithinPartitions(_KEY, order)
+    )
     schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField("_part", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)]
     )
-
-    def local_ranks(batches):
-        part = TaskContext.get().partitionId()
-        last_key, count = object(), 0
-        for pdf in batches:
-            ranks = []
-            for k in pdf[key]:
-                if k != last_key:
-                    last_key, count = k, 0
-                ranks.append(count)
-                count += 1
-            pdf["_part"] = part
-            pdf["_local"] = ranks
-            yield pdf
-
-    local = cut_lineage(ranged.mapInPandas(local_ranks, schema))
-    counts = local.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = cut_lineage(ranged.mapInPandas(_local_ranks, schema))
+    counts = local.groupBy("_part", _KEY).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(_KEY).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", _KEY, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(offsets, ["_part", key])
+        local.join(offsets, ["_part", _KEY])
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_part", "_local", "_offset")
+        .withColumnRenamed(_KEY, key)
     )
+
+
+_KEY = "_rank_key"
+
+
+def _local_ranks(batches):
+    """Rank rows within each run of equal keys of one sorted partition."""
+    part = TaskContext.get().partitionId()
+    last_key, count = object(), 0
+    for pdf in batches:
+        ranks = []
+        for k in pdf[_KEY]:
+            if k != last_key:
+                last_key, count = k, 0
+            ranks.append(count)
+            count += 1
+        pdf["_part"] = part
+        pdf["_local"] = ranks
+        yield pdf

@@ -20,7 +20,7 @@ from voxelframe.operators import progress as P
 from voxelframe.operators import pyramid as PY
 from voxelframe.operators import requests as R
 from voxelframe.plans import builds as B
-from voxelframe.session import materializer, run_folder, table
+from voxelframe.session import materializer, run_folder, shares_lineage_cuts, table
 from voxelframe.sources import ingest as I
 from voxelframe.sources import listing as LS
 from voxelframe.sources import store as S
@@ -45,54 +45,65 @@ def _t(spark, folder) -> Tables:
 
 # --- listing and requests -------------------------------------------------------------
 
+@shares_lineage_cuts
 def list_stack_files(spark, folder):
     t = _t(spark, folder)
     return LS.list_stack_files(t.stack_jobs, t.source_files).select("layer_id", "path", "length", "empty")
 
 
+@shares_lineage_cuts
 def find_leaf_stack(spark, folder):
     t = _t(spark, folder)
     return LS.find_leaf_stack(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def select_sheet_channel(spark, folder):
     t = _t(spark, folder)
     return LS.select_sheet_channel(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def index_slices(spark, folder):
     t = _t(spark, folder)
     return LS.index_slices(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def resolve_source_paths(spark, folder):
     return R.resolve_source_paths(_t(spark, folder).stack_jobs)
 
 
+@shares_lineage_cuts
 def validate_requests(spark, folder):
     t = _t(spark, folder)
     return R.validate_requests(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def infer_extents(spark, folder):
     t = _t(spark, folder)
     return R.infer_extents(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def objective_resolution(spark, folder):
     return R.objective_resolution(_t(spark, folder).stack_jobs)
 
 
+@shares_lineage_cuts
 def atlas_resolution(spark, folder):
     return R.atlas_resolution(_t(spark, folder).stack_jobs)
 
 
+@shares_lineage_cuts
 def adaptive_pyramid_factors(spark, folder):
     t = _t(spark, folder)
     jobs = t.stack_jobs.filter(F.col("kind").isin("corrected", "labels_adaptive"))
     return PY.adaptive_factors(R.infer_extents(jobs, t.source_files))
 
 
+@shares_lineage_cuts
 def extent_audit(spark, folder):
     t = _t(spark, folder)
     declared = t.stack_jobs.filter(
@@ -111,31 +122,37 @@ def extent_audit(spark, folder):
 
 # --- progress -------------------------------------------------------------------------
 
+@shares_lineage_cuts
 def pending_planes(spark, folder):
     t = _t(spark, folder)
     return P.pending_planes(t.stack_jobs, t.source_files, t.plane_marks)
 
 
+@shares_lineage_cuts
 def bind_pending_slices(spark, folder):
     t = _t(spark, folder)
     return P.bind_pending_slices(t.stack_jobs, t.source_files, t.plane_marks)
 
 
+@shares_lineage_cuts
 def filter_planes_in_bounds(spark, folder):
     t = _t(spark, folder)
     return P.filter_planes_in_bounds(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def stale_progress_marks(spark, folder):
     t = _t(spark, folder)
     return P.stale_progress_marks(t.stack_jobs, t.source_files, t.plane_marks)
 
 
+@shares_lineage_cuts
 def resume_stack_ingest(spark, folder):
     t = _t(spark, folder)
     return P.resume_stack_ingest(t.stack_jobs, t.source_files, t.plane_marks)
 
 
+@shares_lineage_cuts
 def layer_build_status(spark, folder):
     t = _t(spark, folder)
     jobs, files, marks = t.stack_jobs, t.source_files, t.plane_marks
@@ -157,46 +174,55 @@ def layer_build_status(spark, folder):
 
 # --- decoding ---------------------------------------------------------------------------
 
+@shares_lineage_cuts
 def decode_slice_planes(spark, folder):
     t = _t(spark, folder)
     return I.decode_slice_planes(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def decode_volume_pages(spark, folder):
     t = _t(spark, folder)
     return I.decode_volume_pages(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def cast_samples_uint16(spark, folder):
     t = _t(spark, folder)
     return I.cast_samples_uint16(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def quarantine_source_files(spark, folder):
     t = _t(spark, folder)
     return I.quarantine_source_files(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def slice_voxels(spark, folder):
     t = _t(spark, folder)
     return I.slice_voxels(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def flip_label_planes(spark, folder):
     t = _t(spark, folder)
     return I.flip_label_planes(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def reslice_along_y(spark, folder):
     t = _t(spark, folder)
     return I.reslice_along_y(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def tile_ingest_grid(spark, folder):
     t = _t(spark, folder)
     return I.tile_ingest_grid(t.stack_jobs, t.source_files)
 
 
+@shares_lineage_cuts
 def plane_intensity_profile(spark, folder):
     t = _t(spark, folder)
     jobs = t.stack_jobs.filter(F.col("kind").isin("raw", "stitched", "blended", "corrected"))
@@ -218,6 +244,7 @@ def _image_chunks(t: Tables) -> DataFrame:
     return stacks.unionByName(vols)
 
 
+@shares_lineage_cuts
 def approx_display_range(spark, folder):
     return L.display_range(_image_chunks(_t(spark, folder)))
 
@@ -237,12 +264,14 @@ def _label_volumes(t: Tables, flip_fixed: bool) -> DataFrame:
     return fixed.unionByName(adaptive).unionByName(mesh).unionByName(stored)
 
 
+@shares_lineage_cuts
 def approx_label_count(spark, folder):
     out = L.approx_label_count(_label_volumes(_t(spark, folder), flip_fixed=False))
     return out.select(F.col("layer_id").alias("volume"), F.col("n_voxels").cast("bigint"),
                       F.col("approx_labels").cast("bigint"))
 
 
+@shares_lineage_cuts
 def label_bounding_boxes(spark, folder):
     out = L.label_census(_label_volumes(_t(spark, folder), flip_fixed=True)).filter(F.col("label") > 0)
     return out.select(F.col("layer_id").alias("volume"), "label", F.col("n_voxels").cast("bigint"),
@@ -251,25 +280,30 @@ def label_bounding_boxes(spark, folder):
 
 # --- stored layers ----------------------------------------------------------------------
 
+@shares_lineage_cuts
 def read_layer_docs(spark, folder):
     return S.read_layer_docs(_t(spark, folder).layer_docs)
 
 
+@shares_lineage_cuts
 def read_stored_chunks(spark, folder):
     t = _t(spark, folder)
     return S.read_stored_chunks(t.layer_docs, t.chunk_files)
 
 
+@shares_lineage_cuts
 def missing_chunk_report(spark, folder):
     t = _t(spark, folder)
     return S.missing_chunk_report(t.layer_docs, t.chunk_files)
 
 
+@shares_lineage_cuts
 def chunk_integrity_report(spark, folder):
     t = _t(spark, folder)
     return S.chunk_integrity_report(t.layer_docs, t.chunk_files)
 
 
+@shares_lineage_cuts
 def stored_layer_inventory(spark, folder):
     t = _t(spark, folder)
     return S.stored_layer_inventory(t.layer_docs, t.chunk_files)
@@ -284,6 +318,7 @@ def _complete(spark, folder, layer_type=None):
     return chunks, scales, store
 
 
+@shares_lineage_cuts
 def rechunk_stored_layer(spark, folder):
     chunks, scales, _ = _complete(spark, folder)
     todo = scales.filter(
@@ -301,24 +336,29 @@ def _one_level(spark, folder, layer_type):
     return I.voxels(level).select(F.col("layer_id").alias("layer_path"), "x", "y", "z", "v")
 
 
+@shares_lineage_cuts
 def downsample_mean_level(spark, folder):
     return _one_level(spark, folder, "image")
 
 
+@shares_lineage_cuts
 def downsample_mode_level(spark, folder):
     return _one_level(spark, folder, "segmentation")
 
 
+@shares_lineage_cuts
 def pyramid_inplane_levels(spark, folder):
     chunks, scales, store = _complete(spark, folder, "image")
     return PY.level_stats(PY.inplane_levels(chunks, PY.with_method(scales), materialize=store), "layer_path")
 
 
+@shares_lineage_cuts
 def pyramid_fixed_levels(spark, folder):
     chunks, scales, store = _complete(spark, folder, "segmentation")
     return PY.level_stats(PY.fixed_levels(chunks, PY.with_method(scales), materialize=store), "layer_path")
 
 
+@shares_lineage_cuts
 def pyramid_adaptive_levels(spark, folder):
     chunks, scales, store = _complete(spark, folder)
     return PY.level_stats(PY.adaptive_levels(chunks, PY.with_method(scales), materialize=store), "layer_path")
@@ -329,12 +369,14 @@ def _segment_faces(spark, folder):
     return store(M.segment_faces(chunks, scales), "faces"), chunks, scales
 
 
+@shares_lineage_cuts
 def mesh_segment_faces(spark, folder):
     faces, _, _ = _segment_faces(spark, folder)
     return faces.select(F.col("layer_id").alias("layer_path"), "label", "fragment_name",
                         F.col("n_faces").cast("bigint"), "area_nm2")
 
 
+@shares_lineage_cuts
 def mesh_manifests(spark, folder):
     faces, _, scales = _segment_faces(spark, folder)
     manifests = M.mesh_manifests(faces)
@@ -343,6 +385,7 @@ def mesh_manifests(spark, folder):
     return manifests.select(F.col("layer_id").alias("layer_path"), "label", "manifest_key", "fragments")
 
 
+@shares_lineage_cuts
 def write_mesh_files(spark, folder):
     faces, chunks, scales = _segment_faces(spark, folder)
     root = run_folder(spark, "meshes")
@@ -356,14 +399,17 @@ def write_mesh_files(spark, folder):
 
 # --- atlas and cohorts ------------------------------------------------------------------
 
+@shares_lineage_cuts
 def segment_properties_table(spark, folder):
     return A.segment_properties_table(_t(spark, folder).atlas_terms)
 
 
+@shares_lineage_cuts
 def atlas_ancestry(spark, folder):
     return A.atlas_ancestry(_t(spark, folder).atlas_terms, materialize=materializer(run_folder(spark, "ancestry")))
 
 
+@shares_lineage_cuts
 def attach_cohort_segment_properties(spark, folder):
     t = _t(spark, folder)
     layers = A.cohort_layers(t.cohort_members, t.layer_docs, t.atlas_terms)
@@ -379,6 +425,7 @@ def attach_cohort_segment_properties(spark, folder):
     return layers.select("dataset", "animal_id", "layer_path", "status", "n_properties")
 
 
+@shares_lineage_cuts
 def patch_layer_info(spark, folder):
     t = _t(spark, folder)
     store = materializer(run_folder(spark, "patched"))
@@ -403,6 +450,7 @@ def _mm3(n):
     return n.cast("double") * F.col("res_x") * F.col("res_y") * F.col("res_z") / F.lit(1e18)
 
 
+@shares_lineage_cuts
 def cohort_label_census(spark, folder):
     t = _t(spark, folder)
     counts = _cohort_counts(t, complete_only=True)
@@ -412,6 +460,7 @@ def cohort_label_census(spark, folder):
     )
 
 
+@shares_lineage_cuts
 def hierarchy_rollup_census(spark, folder):
     t = _t(spark, folder)
     counts = _cohort_counts(t, complete_only=True).filter(F.col("label") > 0)
@@ -426,6 +475,7 @@ def hierarchy_rollup_census(spark, folder):
     )
 
 
+@shares_lineage_cuts
 def unnamed_labels_report(spark, folder):
     t = _t(spark, folder)
     counts = _cohort_counts(t, complete_only=False).filter(F.col("label") > 0)
@@ -444,46 +494,57 @@ def _build(spark, folder, kinds, ingest_only=False) -> B.BuildResult:
                           materializer(run + "/work"), ingest_only=ingest_only)
 
 
+@shares_lineage_cuts
 def build_raw_image_layer(spark, folder):
     return _build(spark, folder, ("raw",)).stats
 
 
+@shares_lineage_cuts
 def build_stitched_image_layer(spark, folder):
     return _build(spark, folder, ("stitched",)).stats
 
 
+@shares_lineage_cuts
 def build_blended_image_layer(spark, folder):
     return _build(spark, folder, ("blended",)).stats
 
 
+@shares_lineage_cuts
 def build_downsized_image_layer(spark, folder):
     return _build(spark, folder, ("downsized",)).stats
 
 
+@shares_lineage_cuts
 def build_registered_image_layer(spark, folder):
     return _build(spark, folder, ("registered",)).stats
 
 
+@shares_lineage_cuts
 def build_fixed_label_layer(spark, folder):
     return _build(spark, folder, ("labels_fixed",)).stats
 
 
+@shares_lineage_cuts
 def build_corrected_image_layer(spark, folder):
     return _build(spark, folder, ("corrected",)).stats
 
 
+@shares_lineage_cuts
 def build_adaptive_label_layer(spark, folder):
     return _build(spark, folder, ("labels_adaptive",)).stats
 
 
+@shares_lineage_cuts
 def build_atlas_mesh_layer(spark, folder):
     return _build(spark, folder, ("atlas_mesh",)).extra["mesh"]
 
 
+@shares_lineage_cuts
 def record_plane_progress(spark, folder):
     return _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS, ingest_only=True).progress
 
 
+@shares_lineage_cuts
 def publish_layer_info(spark, folder):
     t = _t(spark, folder)
     reqs = R.accepted_requests(t.stack_jobs, t.source_files)
@@ -493,6 +554,7 @@ def publish_layer_info(spark, folder):
     return B.publish_rows(scales)
 
 
+@shares_lineage_cuts
 def write_layer_chunks(spark, folder):
     t = _t(spark, folder)
     reqs = R.accepted_requests(t.stack_jobs, t.source_files)
@@ -502,6 +564,7 @@ def write_layer_chunks(spark, folder):
     return store(S.write_chunks(tiles, scales, run_folder(spark, "layers")), "receipts")
 
 
+@shares_lineage_cuts
 def run_requested_builds(spark, folder):
     t = _t(spark, folder)
     result = _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS)
@@ -525,24 +588,28 @@ def run_requested_builds(spark, folder):
 
 # --- streams ------------------------------------------------------------------------------
 
+@shares_lineage_cuts
 def stream_layer_completion(spark, folder):
     t = _t(spark, folder)
     marks = table_stream(spark, folder, "plane_marks")
     return TR.layer_completion(spark, marks, t.stack_jobs, t.source_files, run_folder(spark, "layer-completion"))
 
 
+@shares_lineage_cuts
 def stream_late_slices(spark, folder):
     t = _t(spark, folder)
     listing = table_stream(spark, folder, "source_files")
     return TR.late_slices(spark, listing, t.stack_jobs, t.source_files, run_folder(spark, "late-slices"))
 
 
+@shares_lineage_cuts
 def stream_chunk_arrivals(spark, folder):
     t = _t(spark, folder)
     chunks = table_stream(spark, folder, "chunk_files")
     return TR.chunk_arrivals(spark, chunks, t.layer_docs, run_folder(spark, "chunk-arrivals"))
 
 
+@shares_lineage_cuts
 def ingest_arriving_slices(spark, folder):
     t = _t(spark, folder)
     arrivals = table_stream(spark, folder, "source_files")

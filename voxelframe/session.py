@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import contextvars
+import functools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_SHARED_CUTS: contextvars.ContextVar[list | None] = contextvars.ContextVar("voxelframe_shared_cuts", default=None)
+
+
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "voxelframe", checkpoint_dir: str | None = None
 ) -> SparkSession:
@@ -81,11 +86,38 @@ def materializer(folder: str):
     return store
 
 
+def shares_lineage_cuts(fn):
+    """Within one call of ``fn``, a table cut twice by ``cut_lineage`` is computed and stored once.
+
+    Jobs build several steps from the same per-request tables; the first cut of a plan is reused
+    by every later cut of a semantically equal plan made during the same call.
+    """
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        token = _SHARED_CUTS.set([])
+        try:
+            return fn(*args, **kwargs)
+        finally:
+            _SHARED_CUTS.reset(token)
+
+    return wrapper
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store a table in the checkpoint folder and continue from the stored copy.
 
     Used for small per-request tables (extents, violations, scales) that many later steps
     join with: the stored copy keeps every later plan small and computes the table once.
     """
+    shared = _SHARED_CUTS.get()
+    key = df.semanticHash() if shared is not None else None
+    if shared is not None:
+        for k, source, stored in shared:
+            if k == key and source.sameSemantics(df):
+                return stored
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    if shared is not None:
+        shared.append((key, df, stored))
+    return stored
