@@ -168,3 +168,40 @@ def indexed_stack_files(jobs: DataFrame, files: DataFrame) -> DataFrame:
     """index_slices with the listing's metadata: layer_id, z, path, length, modification_time, _src."""
     ranked = rank_within(stack_files(jobs, files), "layer_id", "path", "z")
     return ranked.select("layer_id", "z", "path", "length", "modification_time", "_src")
+
+
+# Reference SQL (DuckDB, over the tables as views): plane index of every slice file. Nested
+# (corrected) requests use their leaf folder; raw requests keep their sheet and channel only.
+INDEX_SLICES_SQL = r"""
+WITH fl AS (
+    SELECT DISTINCT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$') AS name
+    FROM source_files
+),
+cf AS (
+    SELECT DISTINCT j.layer_id, fl.folder
+    FROM stack_jobs j JOIN fl ON starts_with(fl.path, j.source_dir || '/')
+    WHERE j.kind = 'corrected'
+),
+leaf AS (
+    SELECT a.layer_id, min(a.folder) AS folder
+    FROM cf a
+    WHERE NOT EXISTS (SELECT 1 FROM cf b WHERE b.layer_id = a.layer_id AND starts_with(b.folder, a.folder || '/'))
+    GROUP BY a.layer_id
+),
+dirs AS (
+    SELECT layer_id, kind, sheet_code, channel_index, source_dir AS folder
+    FROM stack_jobs WHERE kind IN ('raw', 'stitched', 'blended', 'labels_fixed', 'labels_adaptive')
+    UNION ALL
+    SELECT j.layer_id, j.kind, j.sheet_code, j.channel_index, l.folder FROM stack_jobs j JOIN leaf l USING (layer_id)
+),
+files AS (
+    SELECT d.layer_id, fl.path
+    FROM dirs d JOIN fl ON fl.folder = d.folder
+    WHERE suffix(fl.name, 'tif') AND NOT starts_with(fl.name, '.')
+      AND (d.kind <> 'raw' OR coalesce(fl.name LIKE '%RawDataStack%'
+           || replace(replace(replace(d.sheet_code, '\', '\\'), '%', '\%'), '_', '\_')
+           || '%Filter000' || CAST(d.channel_index AS VARCHAR) || '%tif' ESCAPE '\', false))
+)
+SELECT layer_id, CAST(row_number() OVER (PARTITION BY layer_id ORDER BY path) - 1 AS INTEGER) AS z, path
+FROM files
+"""

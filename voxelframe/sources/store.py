@@ -366,3 +366,41 @@ def sorted_json(text: str) -> str:
     """Re-serialise a JSON object with its keys sorted at every level."""
     return json.dumps(json.loads(text), sort_keys=True)
 
+
+
+# Reference SQL (DuckDB, over the tables as views): one row per (layer_path, mip) of each winning
+# parsable document, the latest per path, ties to the larger text.
+READ_LAYER_DOCS_SQL = """
+WITH d AS (
+    SELECT regexp_replace(layer_path, '^file://', '') AS layer_path, info, modified_at
+    FROM layer_docs
+    WHERE json_valid(info)
+),
+w AS (
+    SELECT layer_path, info
+    FROM (SELECT *, row_number() OVER (PARTITION BY layer_path ORDER BY modified_at DESC, info DESC) AS rk FROM d)
+    WHERE rk = 1
+),
+s AS (
+    SELECT layer_path, info, unnest(range(CAST(json_array_length(info, '$.scales') AS BIGINT))) AS i FROM w
+),
+e AS (
+    SELECT layer_path, info, i, json_extract(info, '$.scales[' || i || ']') AS sc FROM s
+)
+SELECT layer_path, CAST(i AS INTEGER) AS mip,
+    json_extract_string(info, '$.type') AS layer_type,
+    json_extract_string(info, '$.data_type') AS data_type,
+    CAST(json_extract(info, '$.num_channels') AS INTEGER) AS num_channels,
+    json_extract_string(sc, '$.key') AS scale_key,
+    json_extract_string(sc, '$.encoding') AS encoding,
+    CAST(json_extract(sc, '$.size[0]') AS INTEGER) AS size_x,
+    CAST(json_extract(sc, '$.size[1]') AS INTEGER) AS size_y,
+    CAST(json_extract(sc, '$.size[2]') AS INTEGER) AS size_z,
+    CAST(json_extract(sc, '$.resolution[0]') AS BIGINT) AS res_x,
+    CAST(json_extract(sc, '$.resolution[1]') AS BIGINT) AS res_y,
+    CAST(json_extract(sc, '$.resolution[2]') AS BIGINT) AS res_z,
+    CAST(json_extract(sc, '$.chunk_sizes[0][0]') AS INTEGER) AS chunk_x,
+    CAST(json_extract(sc, '$.chunk_sizes[0][1]') AS INTEGER) AS chunk_y,
+    CAST(json_extract(sc, '$.chunk_sizes[0][2]') AS INTEGER) AS chunk_z
+FROM e
+"""
