@@ -217,3 +217,117 @@ def write_manifests(manifests: DataFrame, layers: DataFrame, root: str) -> DataF
         F.to_json(F.struct("fragments")).alias("doc"),
     )
     return write_documents(docs, root)
+
+
+# ---------------------------------------------------------------------------
+# Smooth, simplified surfaces
+# ---------------------------------------------------------------------------
+
+def quad_mesh(faces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocky surface of face rows (code, x, y, z): unique corner vertices (V, 3) and triangles (T, 3)."""
+    if len(faces) == 0:
+        return np.zeros((0, 3), dtype=np.int64), np.zeros((0, 3), dtype=np.int64)
+    offs = np.array([_CORNERS[c] for c in range(6)], dtype=np.int64)
+    corners = faces[:, None, 1:4].astype(np.int64) + offs[faces[:, 0]]
+    uniq, inverse = np.unique(corners.reshape(-1, 3), axis=0, return_inverse=True)
+    quad = inverse.reshape(-1, 4)
+    return uniq, np.concatenate([quad[:, [0, 1, 2]], quad[:, [0, 2, 3]]], axis=0)
+
+
+def smooth_simplify(
+    verts: np.ndarray, tris: np.ndarray, pinned: np.ndarray, iterations: int = 8, cell: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """Taubin-smooth a surface, then merge vertices that fall in the same ``cell``-voxel grid cell.
+
+    ``pinned`` marks vertices that neither move nor merge (those on a block border), so the
+    fragments of neighbouring blocks meet exactly. Alternating shrink and inflate steps keep the
+    enclosed volume. Returns float vertex positions in voxel units and triangles; triangles that
+    collapse are dropped and repeated triangles kept once.
+    """
+    if len(tris) == 0:
+        return verts.astype(np.float64), tris
+    pos = verts.astype(np.float64)
+    edges = np.concatenate([tris[:, [0, 1]], tris[:, [1, 2]], tris[:, [2, 0]]])
+    edges = np.concatenate([edges, edges[:, ::-1]])
+    degree = np.bincount(edges[:, 0], minlength=len(pos)).astype(np.float64)[:, None]
+    free = ~pinned[:, None]
+    for _ in range(iterations):
+        for factor in (0.5, -0.53):
+            acc = np.zeros_like(pos)
+            np.add.at(acc, edges[:, 0], pos[edges[:, 1]])
+            pos = np.where(free, pos + factor * (acc / np.maximum(degree, 1.0) - pos), pos)
+    # Cluster free vertices by grid cell; each pinned vertex is a cluster of its own.
+    cells = np.floor(pos / cell).astype(np.int64)
+    keys = np.concatenate([cells, np.where(pinned, np.arange(len(pos)), -1)[:, None]], axis=1)
+    _, cluster = np.unique(keys, axis=0, return_inverse=True)
+    n = int(cluster.max()) + 1
+    sums = np.zeros((n, 3))
+    np.add.at(sums, cluster, pos)
+    new_pos = sums / np.bincount(cluster, minlength=n)[:, None]
+    t = cluster[tris]
+    t = t[(t[:, 0] != t[:, 1]) & (t[:, 1] != t[:, 2]) & (t[:, 0] != t[:, 2])]
+    _, first = np.unique(np.sort(t, axis=1), axis=0, return_index=True)
+    t = t[np.sort(first)]
+    used, remap = np.unique(t, return_inverse=True)
+    return new_pos[used], remap.reshape(-1, 3)
+
+
+def surface_area(verts: np.ndarray, tris: np.ndarray, res: tuple[int, int, int]) -> float:
+    """Area in nm^2 of a triangle mesh given in voxel units."""
+    if len(tris) == 0:
+        return 0.0
+    p = verts * np.array(res, dtype=np.float64)
+    a, b, c = p[tris[:, 0]], p[tris[:, 1]], p[tris[:, 2]]
+    return float(0.5 * np.linalg.norm(np.cross(b - a, c - a), axis=1).sum())
+
+
+def mesh_bytes(verts: np.ndarray, tris: np.ndarray, res: tuple[int, int, int]) -> bytes:
+    """Binary fragment: uint32 vertex count, float32 xyz in nm, uint32 triangle indices."""
+    scaled = (verts * np.array(res, dtype=np.float64)).astype("<f4")
+    return struct.pack("<I", len(verts)) + scaled.tobytes() + tris.astype("<u4").tobytes()
+
+
+_SMOOTH_SCHEMA = T.StructType(
+    [T.StructField("layer_id", T.StringType()), T.StructField("label", T.IntegerType()),
+     T.StructField("fragment_name", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("n_vertices", "n_triangles", "n_blocky_triangles")]
+    + [T.StructField("area_nm2", T.DoubleType()), T.StructField("n_bytes", T.LongType())]
+)
+
+
+def simplified_fragments(chunks: DataFrame, scales: DataFrame, root: str | None = None,
+                         iterations: int = 8, cell: int = 2) -> DataFrame:
+    """Smooth, simplified surface of every label in every 256-voxel mesh block.
+
+    ``scales`` holds layer_id, layer_path, size_* and res_* of mip 0. Each group is one label's
+    faces in one block, so its size is bounded by the block, not by the volume. With ``root`` each
+    fragment is written to ``root + layer_path + '/mesh/' + fragment_name``. Returns one row per
+    fragment: n_vertices, n_triangles, n_blocky_triangles, area_nm2, n_bytes.
+    """
+    from voxelframe.sources.store import _write_atomic
+
+    geo = unit_faces(chunks, with_geometry=True)
+    s = scales.select("layer_id", "layer_path", "size_x", "size_y", "size_z", "res_x", "res_y", "res_z")
+    named = geo.join(s, "layer_id").withColumn(
+        "fragment_name", F.concat(F.col("label").cast("string"), F.lit(":0:"), block_box_name())
+    )
+    b = C.MESH_BLOCK
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        r0 = pdf.iloc[0]
+        res = (int(r0.res_x), int(r0.res_y), int(r0.res_z))
+        faces = np.concatenate([np.frombuffer(x, dtype="<i4").reshape(-1, 4) for x in pdf.faces])
+        verts, tris = quad_mesh(faces)
+        lo = np.array([int(r0.bx), int(r0.by), int(r0.bz)]) * b
+        pinned = ((verts == lo) | (verts == lo + b)).any(axis=1)
+        pos, simple = smooth_simplify(verts, tris, pinned, iterations, cell)
+        payload = mesh_bytes(pos, simple, res)
+        if root is not None:
+            _write_atomic(f"{root}{r0.layer_path}/mesh/{r0.fragment_name}", payload)
+        return pd.DataFrame([(r0.layer_id, int(r0.label), r0.fragment_name, len(pos), len(simple), len(tris),
+                              surface_area(pos, simple, res), len(payload))], columns=_SMOOTH_SCHEMA.fieldNames())
+
+    return named.select("layer_id", "layer_path", "label", "bx", "by", "bz", "fragment_name", "faces",
+                        "res_x", "res_y", "res_z").groupBy("layer_id", "label", "fragment_name").applyInPandas(
+        run, _SMOOTH_SCHEMA
+    )

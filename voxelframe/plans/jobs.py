@@ -399,6 +399,24 @@ def write_mesh_files(spark, folder):
 
 # --- atlas and cohorts ------------------------------------------------------------------
 
+@shares_lineage_cuts
+def simplified_label_meshes(spark, folder):
+    """Smooth, simplified viewer meshes of every label of every complete stored segmentation.
+
+    Each label's blocky surface in a 256-voxel block is smoothed and simplified, written as a
+    fragment under the layer's ``mesh/`` folder, and listed in the label's manifest.
+    """
+    _, chunks, scales = _segment_faces(spark, folder)
+    root = run_folder(spark, "smooth-meshes")
+    layers = scales.withColumn("layer_path", F.col("layer_id"))
+    store = materializer(root + "/_receipts")
+    frags = store(M.simplified_fragments(chunks, layers, root), "fragments")
+    # Manifests are written only after every fragment file exists.
+    M.write_manifests(M.mesh_manifests(frags), layers, root).count()
+    return frags.select(F.col("layer_id").alias("layer_path"), "label", "fragment_name", "n_vertices",
+                        "n_triangles", "n_blocky_triangles", "area_nm2")
+
+
 @shares_lineage_cuts
 def segment_properties_table(spark, folder):
     return A.segment_properties_table(_t(spark, folder).atlas_terms)
