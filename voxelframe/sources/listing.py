@@ -170,12 +170,15 @@ def indexed_stack_files(jobs: DataFrame, files: DataFrame) -> DataFrame:
     return ranked.select("layer_id", "z", "path", "length", "modification_time", "_src")
 
 
-# Reference SQL (DuckDB, over the tables as views): plane index of every slice file. Nested
-# (corrected) requests use their leaf folder; raw requests keep their sheet and channel only.
-INDEX_SLICES_SQL = r"""
-WITH fl AS (
-    SELECT DISTINCT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$') AS name
+# Reference SQL (DuckDB, over the tables as views) for the listing jobs. They share the folder
+# of each stack request: source_dir, or for nested (corrected) requests the smallest folder under
+# it that has no subfolder.
+STACK_FOLDERS_CTE = r"""
+fl AS (
+    SELECT path, max(length) AS length,
+        regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$') AS name
     FROM source_files
+    GROUP BY path
 ),
 cf AS (
     SELECT DISTINCT j.layer_id, fl.folder
@@ -194,14 +197,39 @@ dirs AS (
     UNION ALL
     SELECT j.layer_id, j.kind, j.sheet_code, j.channel_index, l.folder FROM stack_jobs j JOIN leaf l USING (layer_id)
 ),
-files AS (
-    SELECT d.layer_id, fl.path
+listed AS (
+    SELECT d.layer_id, d.kind, fl.path, fl.length,
+        coalesce(fl.name LIKE '%RawDataStack%'
+            || replace(replace(replace(d.sheet_code, '\', '\\'), '%', '\%'), '_', '\_')
+            || '%Filter000' || CAST(d.channel_index AS VARCHAR) || '%tif' ESCAPE '\', false) AS sheet_channel
     FROM dirs d JOIN fl ON fl.folder = d.folder
     WHERE suffix(fl.name, 'tif') AND NOT starts_with(fl.name, '.')
-      AND (d.kind <> 'raw' OR coalesce(fl.name LIKE '%RawDataStack%'
-           || replace(replace(replace(d.sheet_code, '\', '\\'), '%', '\%'), '_', '\_')
-           || '%Filter000' || CAST(d.channel_index AS VARCHAR) || '%tif' ESCAPE '\', false))
 )
+"""
+
+# Files a '*tif' glob finds in each stack request's folder.
+LIST_STACK_FILES_SQL = "WITH" + STACK_FOLDERS_CTE + """
+SELECT layer_id, path, CAST(length AS BIGINT) AS length, length = 0 AS empty FROM listed
+"""
+
+# Raw requests' files of the requested light sheet and channel.
+SHEET_CHANNEL_SQL = "WITH" + STACK_FOLDERS_CTE + """
+SELECT layer_id, path FROM listed WHERE kind = 'raw' AND sheet_channel
+"""
+
+# Leaf folder of nested requests and the slice files directly in it.
+LEAF_STACK_SQL = "WITH" + STACK_FOLDERS_CTE + """
+SELECT l.layer_id, l.folder AS stack_dir,
+    CAST(count(DISTINCT CASE WHEN suffix(fl.name, 'tif') AND NOT starts_with(fl.name, '.') THEN fl.path END) AS BIGINT)
+        AS n_files
+FROM leaf l LEFT JOIN fl ON fl.folder = l.folder
+GROUP BY l.layer_id, l.folder
+"""
+
+# Plane index of every slice file: 0-based rank of its path in byte order within the request;
+# raw requests keep their sheet and channel only.
+INDEX_SLICES_SQL = "WITH" + STACK_FOLDERS_CTE + """
 SELECT layer_id, CAST(row_number() OVER (PARTITION BY layer_id ORDER BY path) - 1 AS INTEGER) AS z, path
-FROM files
+FROM listed
+WHERE kind <> 'raw' OR sheet_channel
 """
