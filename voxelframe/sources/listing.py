@@ -175,7 +175,7 @@ def indexed_stack_files(jobs: DataFrame, files: DataFrame) -> DataFrame:
 # it that has no subfolder.
 STACK_FOLDERS_CTE = r"""
 fl AS (
-    SELECT path, max(length) AS length,
+    SELECT path, max(length) AS length, max(modification_time) AS modification_time,
         regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$') AS name
     FROM source_files
     GROUP BY path
@@ -198,7 +198,7 @@ dirs AS (
     SELECT j.layer_id, j.kind, j.sheet_code, j.channel_index, l.folder FROM stack_jobs j JOIN leaf l USING (layer_id)
 ),
 listed AS (
-    SELECT d.layer_id, d.kind, fl.path, fl.length,
+    SELECT d.layer_id, d.kind, fl.path, fl.length, fl.modification_time,
         coalesce(fl.name LIKE '%RawDataStack%'
             || replace(replace(replace(d.sheet_code, '\', '\\'), '%', '\%'), '_', '\_')
             || '%Filter000' || CAST(d.channel_index AS VARCHAR) || '%tif' ESCAPE '\', false) AS sheet_channel

@@ -404,3 +404,28 @@ SELECT layer_path, CAST(i AS INTEGER) AS mip,
     CAST(json_extract(sc, '$.chunk_sizes[0][2]') AS INTEGER) AS chunk_z
 FROM e
 """
+
+# Reference SQL: every box of each winning document's grid with no chunk file at
+# layer_path/scale_key/chunk_name.
+MISSING_CHUNKS_SQL = """
+WITH docs AS (""" + READ_LAYER_DOCS_SQL + """),
+valid AS (
+    SELECT * FROM docs
+    WHERE size_x > 0 AND size_y > 0 AND size_z > 0 AND chunk_x > 0 AND chunk_y > 0 AND chunk_z > 0
+),
+gx AS (SELECT *, unnest(generate_series(0, size_x - 1, chunk_x)) AS x0 FROM valid),
+gy AS (SELECT *, unnest(generate_series(0, size_y - 1, chunk_y)) AS y0 FROM gx),
+g AS (SELECT *, unnest(generate_series(0, size_z - 1, chunk_z)) AS z0 FROM gy),
+boxes AS (
+    SELECT layer_path, mip, scale_key,
+        x0 || '-' || least(x0 + chunk_x, size_x) || '_' || y0 || '-' || least(y0 + chunk_y, size_y) || '_'
+            || z0 || '-' || least(z0 + chunk_z, size_z) AS chunk_name
+    FROM g
+),
+present AS (
+    SELECT DISTINCT path FROM chunk_files
+)
+SELECT b.layer_path, b.mip, b.chunk_name
+FROM boxes b
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.path = b.layer_path || '/' || b.scale_key || '/' || b.chunk_name)
+"""
