@@ -90,3 +90,77 @@ def test_image_build_equals_brute_force(spark, medium, kind, job):
     got = {tuple(r) for r in job(spark, medium).collect()}
     assert expected
     assert got == expected
+
+
+def pool(values, present, f, method):
+    """One level from the previous: floor(mean) or most frequent value (ties to the lowest) per cell."""
+    fx, fy, fz = f
+    nz, ny, nx = values.shape
+    shape = (-(-nz // fz), -(-ny // fy), -(-nx // fx))
+    zz, yy, xx = np.nonzero(present)
+    v = values[zz, yy, xx]
+    cell = np.ravel_multi_index((zz // fz, yy // fy, xx // fx), shape)
+    out = np.zeros(int(np.prod(shape)), dtype=np.int64)
+    counts = np.bincount(cell, minlength=out.size)
+    if method == "mean":
+        sums = np.zeros(out.size, dtype=np.int64)
+        np.add.at(sums, cell, v)
+        out = np.where(counts > 0, sums // np.maximum(counts, 1), 0)
+    else:
+        pairs, n = np.unique(np.stack([cell, v]), axis=1, return_counts=True)
+        order = np.lexsort((pairs[1], -n, pairs[0]))
+        cells, first = np.unique(pairs[0][order], return_index=True)
+        out[cells] = pairs[1][order][first]
+    return out.reshape(shape), (counts > 0).reshape(shape)
+
+
+def cascade_layer(layer, size, planes, factors, chunks, method, flip):
+    sx, sy, sz = size
+    values = np.zeros((sz, sy, sx), dtype=np.int64)
+    present = np.zeros((sz, sy, sx), dtype=bool)
+    for z, plane in planes.items():
+        h, w = min(plane.shape[0], sy), min(plane.shape[1], sx)
+        values[z, :h, :w] = plane[:h, :w]
+        present[z, :h, :w] = True
+    if flip:
+        values, present = values[:, ::-1, :], present[:, ::-1, :]
+    rows = chunk_rows(layer, 0, values, present, (128, 128, 64))
+    for k, (f, chunk) in enumerate(zip(factors, chunks), start=1):
+        values, present = pool(values, present, f, method)
+        rows |= chunk_rows(layer, k, values, present, chunk)
+    return rows
+
+
+FIXED = [(2, 2, 1)] + [(2, 2, 2)] * 4
+
+
+@pytest.mark.parametrize("kind, job, method, flip", [
+    ("corrected", jobs.build_corrected_image_layer, "mean", False),
+    ("labels_adaptive", jobs.build_adaptive_label_layer, "mode", False),
+    ("labels_fixed", jobs.build_fixed_label_layer, "mode", True),
+])
+def test_cascaded_build_equals_brute_force(spark, medium, kind, job, method, flip):
+    from voxelframe.operators import pyramid as PY
+
+    t = jobs.Tables(spark, medium)
+    reqs = R.accepted_requests(t.stack_jobs.filter(F.col("kind") == kind), t.source_files)
+    ext = R.effective_extents(reqs, t.source_files)
+    sizes = {r.layer_id: (r.size_x, r.size_y, r.size_z) for r in ext.collect()}
+    factors = {}
+    for r in PY.adaptive_factors(ext.select("layer_id", "size_x", "size_y", "size_z")).orderBy("mip").collect():
+        factors.setdefault(r.layer_id, []).append((r.fx, r.fy, r.fz))
+    index = LS.index_slices(reqs, t.source_files).collect()
+    content = {r.path: bytes(r.content) for r in t.source_files.select("path", "content").collect()}
+    expected = set()
+    for layer, size in sizes.items():
+        planes = {r.z: decode(content[r.path]) for r in index if r.layer_id == layer and r.z < size[2]}
+        planes = {z: p for z, p in planes.items() if p is not None}
+        if kind == "labels_fixed":
+            f, chunks = FIXED, [(128, 128, 64)] * 5
+        else:
+            f = factors[layer]
+            chunks = [(128, 128, 64)] + [(64 * a, 64 * b, 64 * c) for a, b, c in f[1:]]
+        expected |= cascade_layer(layer, size, planes, f, chunks, method, flip)
+    got = {tuple(r) for r in job(spark, medium).collect()}
+    assert expected
+    assert got == expected
