@@ -62,13 +62,24 @@ def with_source_identity(files: DataFrame) -> DataFrame:
         return files.withColumn("_src", F.lit(None).cast("string"))
 
 
+# Index rows (request, plane, path, row id) take a few hundred bytes each; up to this many are
+# broadcast, which keeps them far below Spark's broadcast limit.
+BROADCAST_INDEX_ROWS = 500_000
+
+
 def join_content(index: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach file bytes to index rows carrying (path, _src); the small index side is the one moved."""
+    """Attach file bytes to index rows carrying (path, _src).
+
+    When the index has at most ``BROADCAST_INDEX_ROWS`` rows it is broadcast, so the file bytes
+    are joined where they are read and never shuffled; a larger index is joined by a shuffle on
+    the path.
+    """
     content = with_source_identity(files).select(
         F.col("path").alias("_cpath"), F.col("_src").alias("_csrc"), "content"
     )
     cond = (F.col("path") == F.col("_cpath")) & F.col("_src").eqNullSafe(F.col("_csrc"))
-    return index.join(content, cond).drop("_cpath", "_csrc")
+    side = F.broadcast(index) if index.count() <= BROADCAST_INDEX_ROWS else index
+    return side.join(content, cond).drop("_cpath", "_csrc")
 
 
 def _plane_row(layer_id, z, path, samples: np.ndarray | None, reason: str | None, cast=None) -> dict:
