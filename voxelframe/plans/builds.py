@@ -192,7 +192,10 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
 
     With ``ingest_only`` the run stops after mip 0 and its progress records.
     """
-    reqs = R.accepted_requests(jobs.filter(F.col("kind").isin(*kinds)), files)
+    # Violations are stored as their own table first; requests with a blocking one are not built.
+    asked = jobs.filter(F.col("kind").isin(*kinds))
+    violations = store(R.validate_requests(asked, files), "violations")
+    reqs = asked.join(violations.filter("blocking").select("layer_id").distinct(), "layer_id", "left_anti")
     scales = store(layer_scales(reqs, files), "scales")
     built = scales.select("layer_id").distinct()
     reqs = reqs.join(built, "layer_id", "left_semi")
@@ -236,10 +239,11 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
         stats.append(ch.chunk_stats(nxt))
         level = nxt
 
-    extra: dict[str, DataFrame] = {}
+    extra: dict[str, DataFrame] = {"violations": violations}
     info_extra = None
     if "atlas_mesh" in kinds and not ingest_only:
-        extra, info_extra = _meshes(chunks0, scales, root, store)
+        meshes, info_extra = _meshes(chunks0, scales, root, store)
+        extra.update(meshes)
     # Metadata is published last, after every chunk of the layer is stored.
     S.write_documents(info_documents(scales, info_extra), root).count()
     out = stats[0]

@@ -587,7 +587,7 @@ def run_requested_builds(spark, folder):
     t = _t(spark, folder)
     result = _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS)
     n_chunks = result.stats.groupBy("layer_id").agg(F.count(F.lit(1)).alias("n_chunks"))
-    blocked = R.validate_requests(t.stack_jobs, t.source_files).filter("blocking").select("layer_id").distinct()
+    blocked = result.extra["violations"].filter("blocking").select("layer_id").distinct()
     mips = None
     for kind, n in B.N_MIPS.items():
         cond = F.col("kind") == kind
