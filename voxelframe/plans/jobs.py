@@ -43,6 +43,11 @@ def _t(spark, folder) -> Tables:
     return Tables(spark, folder)
 
 
+def _side_table(spark, name: str, df: DataFrame) -> DataFrame:
+    """Store a report as its own parquet table in a fresh run folder and return the stored copy."""
+    return materializer(run_folder(spark, name))(df, name)
+
+
 # --- listing and requests -------------------------------------------------------------
 
 @shares_lineage_cuts
@@ -76,8 +81,9 @@ def resolve_source_paths(spark, folder):
 
 @shares_lineage_cuts
 def validate_requests(spark, folder):
+    """Violations of every request, stored as their own table so builds of valid requests go on."""
     t = _t(spark, folder)
-    return R.validate_requests(t.stack_jobs, t.source_files)
+    return _side_table(spark, "violations", R.validate_requests(t.stack_jobs, t.source_files))
 
 
 @shares_lineage_cuts
@@ -194,8 +200,9 @@ def cast_samples_uint16(spark, folder):
 
 @shares_lineage_cuts
 def quarantine_source_files(spark, folder):
+    """Files that cannot be ingested, stored as a quarantine table; the other files go on."""
     t = _t(spark, folder)
-    return I.quarantine_source_files(t.stack_jobs, t.source_files)
+    return _side_table(spark, "quarantine", I.quarantine_source_files(t.stack_jobs, t.source_files))
 
 
 @shares_lineage_cuts
@@ -282,12 +289,17 @@ def label_bounding_boxes(spark, folder):
 
 @shares_lineage_cuts
 def read_layer_docs(spark, folder):
-    return S.read_layer_docs(_t(spark, folder).layer_docs)
+    """Scales of the winning documents; unparsable documents are reported in their own table."""
+    docs = _t(spark, folder).layer_docs
+    _side_table(spark, "unparsable-docs", S.unparsable_docs(docs))
+    return S.read_layer_docs(docs)
 
 
 @shares_lineage_cuts
 def read_stored_chunks(spark, folder):
+    """Statistics of every readable mip-0 chunk; unreadable chunks are reported in their own table."""
     t = _t(spark, folder)
+    _side_table(spark, "unreadable-chunks", S.chunk_integrity_report(t.layer_docs, t.chunk_files))
     return S.read_stored_chunks(t.layer_docs, t.chunk_files)
 
 
@@ -299,8 +311,9 @@ def missing_chunk_report(spark, folder):
 
 @shares_lineage_cuts
 def chunk_integrity_report(spark, folder):
+    """Chunk files that cannot be read, stored as a quarantine table before regridding or pooling."""
     t = _t(spark, folder)
-    return S.chunk_integrity_report(t.layer_docs, t.chunk_files)
+    return _side_table(spark, "chunk-quarantine", S.chunk_integrity_report(t.layer_docs, t.chunk_files))
 
 
 @shares_lineage_cuts
@@ -318,13 +331,74 @@ def _complete(spark, folder, layer_type=None):
     return chunks, scales, store
 
 
+def _scale_json() -> F.Column:
+    return F.to_json(F.struct(
+        F.col("scale_key").alias("key"), F.col("encoding"),
+        F.array("res_x", "res_y", "res_z").alias("resolution"),
+        F.array(F.lit(0), F.lit(0), F.lit(0)).alias("voxel_offset"),
+        F.array(F.array("chunk_x", "chunk_y", "chunk_z")).alias("chunk_sizes"),
+        F.array("size_x", "size_y", "size_z").alias("size"),
+    ))
+
+
+def _level_scales(scales0: DataFrame, levels) -> DataFrame:
+    """Scale rows of mip 0 and of every pooled level: resolution times the factor, size and chunk from the params."""
+    cols = ["layer_id", "mip", "encoding", *[f"{p}_{a}" for p in ("size", "res", "chunk") for a in "xyz"]]
+    rows = [scales0.select(*cols)]
+    prev = scales0.select("layer_id", "res_x", "res_y", "res_z")
+    for mip, (_, params) in enumerate(levels, start=1):
+        cur = params.join(prev, "layer_id").select(
+            "layer_id", F.lit(mip).alias("mip"), F.lit("raw").alias("encoding"),
+            *[F.col(f"s{a}").alias(f"size_{a}") for a in "xyz"],
+            *[(F.col(f"res_{a}") * F.col(f"f{a}")).cast("bigint").alias(f"res_{a}") for a in "xyz"],
+            *[F.col(f"c{a}").alias(f"chunk_{a}") for a in "xyz"],
+        )
+        rows.append(cur)
+        prev = cur.select("layer_id", "res_x", "res_y", "res_z")
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("scale_key", F.concat_ws("_", *[F.col(f"res_{a}").cast("string") for a in "xyz"]))
+
+
+def _publish_levels(docs: DataFrame, scale_rows: DataFrame, written, root: str, store, final_path=None) -> None:
+    """Write level chunks, then republish each layer's info with its scales (all other keys kept).
+
+    ``written`` is a list of (chunks, compress); ``scale_rows`` lists every scale the new document
+    holds, keyed by layer_id = stored layer path. ``final_path`` maps a stored path to the path the
+    layer is written under (default: the same path).
+    """
+    target = final_path(F.col("layer_id")) if final_path is not None else F.col("layer_id")
+    layers = scale_rows.select("layer_id", "mip", target.alias("layer_path"), "scale_key")
+    for i, (chunks, compress) in enumerate(written):
+        store(S.write_chunks(chunks, layers, root, compress=compress), f"receipts_{i}")
+    patches = scale_rows.groupBy("layer_id").agg(
+        F.array_sort(F.collect_list(F.struct("mip", _scale_json().alias("j")))).alias("s")
+    ).select(
+        F.col("layer_id").alias("layer_path"),
+        F.concat(F.lit('{"scales": ['), F.array_join(F.transform("s", lambda e: e["j"]), ","), F.lit("]}")).alias("patch"),
+    )
+    info = A.patch_layer_info(docs, patches)
+    target_doc = final_path(F.col("layer_path")) if final_path is not None else F.col("layer_path")
+    # Metadata goes out only after every chunk above is stored.
+    S.write_documents(info.select(
+        F.col("layer_path").alias("layer_id"), target_doc.alias("layer_path"), F.lit("info").alias("name"),
+        F.col("info").alias("doc"),
+    ), root).count()
+
+
 @shares_lineage_cuts
 def rechunk_stored_layer(spark, folder):
-    chunks, scales, _ = _complete(spark, folder)
+    """Regrid staging layers to 128x128x64 chunks and write them, with their info, under the final
+    layer path (the staging path without its '_rechunkme' suffix) in a fresh output folder."""
+    chunks, scales, store = _complete(spark, folder)
     todo = scales.filter(
         (F.col("chunk_x") != C.PYRAMID_CHUNK[0]) | (F.col("chunk_y") != C.PYRAMID_CHUNK[1]) | (F.col("chunk_z") != C.PYRAMID_CHUNK[2])
-    ).select("layer_id")
-    regridded = ch.regrid(chunks.join(todo, "layer_id", "left_semi"), C.PYRAMID_CHUNK)
+    )
+    regridded = store(ch.regrid(chunks.join(todo.select("layer_id"), "layer_id", "left_semi"), C.PYRAMID_CHUNK), "regridded")
+    new_scales = todo.withColumns({f"chunk_{a}": F.lit(v) for a, v in zip("xyz", C.PYRAMID_CHUNK)})
+    _publish_levels(_t(spark, folder).layer_docs, new_scales, [(regridded, False)], run_folder(spark, "rechunked"), store,
+                    final_path=lambda c: F.regexp_replace(c, "_rechunkme$", ""))
     return ch.summary(ch.chunk_stats(regridded), "layer_path")
 
 
@@ -346,22 +420,28 @@ def downsample_mode_level(spark, folder):
     return _one_level(spark, folder, "segmentation")
 
 
+def _pyramid(spark, folder, layer_type, make_levels, compress):
+    """Pool levels of complete stored layers, write them and add their scales to each layer's info."""
+    chunks, scales, store = _complete(spark, folder, layer_type)
+    levels = make_levels(chunks, PY.with_method(scales), materialize=store)
+    _publish_levels(_t(spark, folder).layer_docs, _level_scales(scales, levels),
+                    [(lv, compress) for lv, _ in levels], run_folder(spark, "pyramid"), store)
+    return PY.level_stats(levels, "layer_path")
+
+
 @shares_lineage_cuts
 def pyramid_inplane_levels(spark, folder):
-    chunks, scales, store = _complete(spark, folder, "image")
-    return PY.level_stats(PY.inplane_levels(chunks, PY.with_method(scales), materialize=store), "layer_path")
+    return _pyramid(spark, folder, "image", PY.inplane_levels, compress=True)
 
 
 @shares_lineage_cuts
 def pyramid_fixed_levels(spark, folder):
-    chunks, scales, store = _complete(spark, folder, "segmentation")
-    return PY.level_stats(PY.fixed_levels(chunks, PY.with_method(scales), materialize=store), "layer_path")
+    return _pyramid(spark, folder, "segmentation", PY.fixed_levels, compress=True)
 
 
 @shares_lineage_cuts
 def pyramid_adaptive_levels(spark, folder):
-    chunks, scales, store = _complete(spark, folder)
-    return PY.level_stats(PY.adaptive_levels(chunks, PY.with_method(scales), materialize=store), "layer_path")
+    return _pyramid(spark, folder, None, PY.adaptive_levels, compress=True)
 
 
 def _segment_faces(spark, folder):

@@ -59,9 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for layer output")
-        root = tempfile.mkdtemp(prefix="voxelframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        # The setting cannot change in a running session; the context's folder serves instead.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="voxelframe-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.removeprefix("file:").rstrip("/") or "/"
 
