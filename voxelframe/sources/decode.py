@@ -135,34 +135,80 @@ def decode_slice_content(rows: DataFrame) -> DataFrame:
     )
 
 
-def _decode_volumes(batches):
-    cols = PLANE_SCHEMA.fieldNames()
+PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("layer_id", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("z", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("dtype", T.StringType()),
+        T.StructField("compression", T.IntegerType()),
+        T.StructField("strip_sizes", T.ArrayType(T.LongType())),
+        T.StructField("strips", T.BinaryType()),
+    ]
+)
+
+
+def _split_pages(batches):
+    """One row per page of each volume file, carrying the page's raw strip bytes (not decoded)."""
+    cols = PAGE_SCHEMA.fieldNames()
     for pdf in batches:
         for layer_id, path, content in zip(pdf.layer_id, pdf.path, pdf.content):
             buf = bytes(content) if content is not None else b""
             try:
                 _, pages = tiff.read_pages(buf)
-                # A float volume with any NaN or infinity is rejected whole, so check every page first.
-                bad = pages[0].dtype.kind == "f" and any(
-                    not np.isfinite(tiff.decode_page(buf, page)).all() for page in pages
-                )
             except tiff.TiffError as exc:
-                yield pd.DataFrame([_plane_row(layer_id, None, path, None, exc.reason)], columns=cols)
+                yield pd.DataFrame([(layer_id, path, None, exc.reason, None, None, None, None, None, None)], columns=cols)
                 continue
+            rows = []
             for k, page in enumerate(pages):
-                try:
-                    samples = tiff.decode_page(buf, page)
-                except tiff.TiffError as exc:
-                    yield pd.DataFrame([_plane_row(layer_id, k, path, None, exc.reason)], columns=cols)
-                    continue
-                # One output batch per page: the decoded volume is never held whole.
-                yield pd.DataFrame([_plane_row(layer_id, k, path, samples, tiff.NAN if bad else None)], columns=cols)
+                blob = b"".join(buf[off : off + cnt] for off, cnt in page.strips)
+                rows.append((layer_id, path, k, None, page.width, page.height, page.dtype.str, page.compression,
+                             [cnt for _, cnt in page.strips], blob))
+            yield pd.DataFrame(rows, columns=cols)
+
+
+def _decode_page_rows(batches):
+    cols = PLANE_SCHEMA.fieldNames()
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.reason is not None:
+                out.append(_plane_row(r.layer_id, r.z, r.path, None, r.reason))
+                continue
+            sizes = [int(c) for c in r.strip_sizes]
+            offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(int).tolist() if sizes else []
+            page = tiff.Page(int(r.width), int(r.height), np.dtype(r.dtype), int(r.compression),
+                             tuple(zip(offsets, sizes)))
+            try:
+                samples = tiff.decode_page(bytes(r.strips), page)
+            except tiff.TiffError as exc:
+                out.append(_plane_row(r.layer_id, r.z, r.path, None, exc.reason))
+                continue
+            cast = vol.cast_uint16(samples)
+            out.append(_plane_row(r.layer_id, r.z, r.path, samples, tiff.NAN if cast[3] else None, cast))
+        yield pd.DataFrame(out, columns=cols)
 
 
 def decode_volumes(index: DataFrame, files: DataFrame) -> DataFrame:
-    """Decode every page of each volume file (layer_id, path, _src); page k is plane z = k."""
+    """Decode every page of each volume file (layer_id, path, _src); page k is plane z = k.
+
+    Pages are split off in the task that holds the file's bytes, spread over tasks by
+    (path, page) and decoded in parallel, so a large volume is not decoded by one task. A float
+    volume with any NaN or infinity is rejected whole: all its pages carry reason 'nan'.
+    """
     joined = join_content(index.select("layer_id", "path", "_src"), files)
-    return joined.select("layer_id", "path", "content").mapInPandas(_decode_volumes, PLANE_SCHEMA)
+    pages = joined.select("layer_id", "path", "content").mapInPandas(_split_pages, PAGE_SCHEMA)
+    planes = pages.repartition("path", "z").mapInPandas(_decode_page_rows, PLANE_SCHEMA)
+    bad = planes.filter(F.col("reason") == tiff.NAN).select("path").distinct().withColumn("_nan", F.lit(True))
+    flagged = planes.join(bad, "path", "left")
+    nan = F.col("_nan").isNotNull()
+    cleared = {c: F.when(nan, F.lit(None)).otherwise(F.col(c)) for c in ("data", "sum_v", "checksum", "max_v", "n_saturated")}
+    return flagged.withColumns(cleared).withColumn(
+        "reason", F.when(nan & F.col("reason").isNull(), F.lit(tiff.NAN)).otherwise(F.col("reason"))
+    ).select(*PLANE_SCHEMA.fieldNames())
 
 
 def _probe(batches):
