@@ -135,16 +135,19 @@ def info_documents(scales: DataFrame, extra: DataFrame | None = None) -> DataFra
 
 
 def mip0_planes(jobs: DataFrame, files: DataFrame, scales: DataFrame) -> DataFrame:
-    """Planes of every built layer at mip 0, cropped to its extent and oriented as stored.
+    """Planes of every built layer at mip 0, cropped to its extent, as read (not yet mirrored).
 
-    Stacks give one plane per index below the depth; volumes one per page. Fixed-atlas label
-    stacks are mirrored top to bottom.
+    Stacks give one plane per index below the depth; volumes one per page.
     """
     s0 = scales.filter(F.col("mip") == 0)
     stacks = I.planes_to_chunks(I.stack_planes(jobs.filter(F.col("kind").isin(*C.STACK_KINDS)), files))
     vols = I.planes_to_chunks(I.volume_planes(jobs.filter(F.col("kind").isin(*C.VOLUME_KINDS)), files))
-    planes = ch.crop(stacks.unionByName(vols), s0)
-    fixed = s0.filter(F.col("kind") == "labels_fixed").select("layer_id", "size_y")
+    return ch.crop(stacks.unionByName(vols), s0)
+
+
+def orient_planes(planes: DataFrame, scales: DataFrame) -> DataFrame:
+    """Planes as stored: fixed-atlas label stacks are mirrored top to bottom, others pass through."""
+    fixed = scales.filter((F.col("mip") == 0) & (F.col("kind") == "labels_fixed")).select("layer_id", "size_y")
     flipped = I.flip_y(planes.join(fixed.select("layer_id"), "layer_id", "left_semi"), fixed)
     return planes.join(fixed.select("layer_id"), "layer_id", "left_anti").unionByName(flipped)
 
@@ -203,8 +206,9 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
 
     # mip 0: decode, crop, orient; keep the plane paths for progress records.
     index = I.stack_planes(reqs.filter(F.col("kind").isin(*C.STACK_KINDS)), files).select("layer_id", "z", "path")
+    # Planes are staged as read, before mirroring and regridding, so a resumed run starts from them.
     planes = store(mip0_planes(reqs, files, scales), "mip0_planes")
-    chunks0 = store(mip0_chunks(planes, scales), "mip0")
+    chunks0 = store(mip0_chunks(orient_planes(planes, scales), scales), "mip0")
 
     # Tiles of planes that already carry a progress mark are not written again.
     depths = P.request_depths(reqs, files)
