@@ -525,9 +525,12 @@ def attach_cohort_segment_properties(spark, folder):
 
 @shares_lineage_cuts
 def patch_layer_info(spark, folder):
+    """Upsert cohort keys into stored layer documents and write them back with sorted keys."""
     t = _t(spark, folder)
-    store = materializer(run_folder(spark, "patched"))
-    patched = store(A.patch_layer_info(t.layer_docs, A.cohort_patches(t.cohort_members)), "docs")
+    run = run_folder(spark, "patched")
+    patched = materializer(run)(A.patch_layer_info(t.layer_docs, A.cohort_patches(t.cohort_members)), "docs")
+    S.write_documents(patched.select(F.col("layer_path").alias("layer_id"), "layer_path", F.lit("info").alias("name"),
+                                     F.col("info").alias("doc")), run + "/layers").count()
     return A.patched_summary(patched)
 
 
@@ -644,12 +647,12 @@ def record_plane_progress(spark, folder):
 
 @shares_lineage_cuts
 def publish_layer_info(spark, folder):
-    t = _t(spark, folder)
-    reqs = R.accepted_requests(t.stack_jobs, t.source_files)
-    store = materializer(run_folder(spark, "publish"))
-    scales = store(B.layer_scales(reqs, t.source_files), "scales")
-    S.write_documents(B.info_documents(scales), run_folder(spark, "layers")).count()
-    return B.publish_rows(scales)
+    """Build every accepted request; each layer's info and provenance go out after all its chunks.
+
+    Returns the published scale rows.
+    """
+    result = _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS)
+    return B.publish_rows(result.scales)
 
 
 @shares_lineage_cuts
