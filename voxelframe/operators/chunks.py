@@ -72,7 +72,7 @@ def chunk_stats(chunks: DataFrame) -> DataFrame:
 
 
 def summary(stats: DataFrame, key: str = "layer_id") -> DataFrame:
-    """The contract columns of chunk statistics: key, mip, chunk_name, n_voxels, sum_v, checksum."""
+    """The reported columns of chunk statistics: key, mip, chunk_name, n_voxels, sum_v, checksum."""
     return stats.select(F.col("layer_id").alias(key), "mip", "chunk_name", "n_voxels", "sum_v", "checksum")
 
 

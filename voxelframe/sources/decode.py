@@ -1,7 +1,7 @@
 """Decode slice files and 3-D volume files into planes of uint16 voxels.
 
 Decoding runs inside Spark tasks (``mapInPandas``) with the small numpy TIFF
-reader; the driver never sees file bytes. A plane row is the packed chunk
+reader; Spark's driver never sees file bytes. A plane row is the packed chunk
 form: ``data`` holds uint16 little-endian samples, x fastest.
 """
 
