@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voxelframe.functions import constants as C
 from voxelframe.operators.requests import accepted_requests, effective_extents, request_resolution
-from voxelframe.sources.listing import indexed_stack_files
+from voxelframe.sources.listing import STACK_FOLDERS_CTE, indexed_stack_files
 
 
 def request_depths(jobs: DataFrame, files: DataFrame) -> DataFrame:
@@ -105,3 +105,27 @@ def resume_stack_ingest(jobs: DataFrame, files: DataFrame, marks: DataFrame) ->
         .join(done, ["layer_id", "z"], "left_anti")
         .select("layer_id", "z", "path")
     )
+
+
+# Reference SQL (DuckDB, over the tables as views): plane files a restarted ingest must still read.
+# Depth is the declared size_z, or the file count where the kind always measures or none is declared.
+RESUME_STACK_INGEST_SQL = "WITH" + STACK_FOLDERS_CTE + """,
+idx AS (
+    SELECT layer_id, row_number() OVER (PARTITION BY layer_id ORDER BY path) - 1 AS z, path
+    FROM listed WHERE kind <> 'raw' OR sheet_channel
+),
+n AS (SELECT layer_id, count(*) AS n_files FROM idx GROUP BY layer_id),
+depth AS (
+    SELECT j.layer_id,
+        CASE WHEN j.kind IN ('corrected', 'labels_fixed', 'labels_adaptive') THEN n.n_files
+             ELSE coalesce(j.size_z, n.n_files) END AS depth
+    FROM stack_jobs j JOIN n USING (layer_id)
+),
+marks AS (
+    SELECT DISTINCT layer_id, TRY_CAST(mark AS BIGINT) AS z
+    FROM plane_marks WHERE axis = 'z' AND regexp_full_match(mark, '[0-9]+')
+)
+SELECT i.layer_id, CAST(i.z AS INTEGER) AS z, i.path
+FROM idx i JOIN depth d USING (layer_id)
+WHERE i.z < d.depth AND NOT EXISTS (SELECT 1 FROM marks m WHERE m.layer_id = i.layer_id AND m.z = i.z)
+"""
