@@ -45,3 +45,19 @@ def test_rollup_sums_every_label_under_each_region(spark, medium):
     merged = expected.merge(got, on=["dataset", "animal_id", "region"], how="outer")
     assert len(merged) == len(expected) == len(got)
     assert (merged["n_voxels"] == merged["n_voxels_total"]).all()
+
+
+def test_display_range_is_within_one_percent_rank(spark, medium):
+    import numpy as np
+
+    flat = voxels(jobs._image_chunks(jobs.Tables(spark, medium))).select("layer_id", "v").toPandas()
+    got = jobs.approx_display_range(spark, medium).collect()
+    assert got and {r.layer_id for r in got} == set(flat.layer_id)
+    for r in got:
+        v = np.sort(flat.v[flat.layer_id == r.layer_id].to_numpy())
+        n = len(v)
+        assert r.n_voxels == n
+        for q, value in ((0.005, r.p005), (0.995, r.p995)):
+            lo, hi = np.searchsorted(v, value, "left"), np.searchsorted(v, value, "right") - 1
+            target = q * (n - 1)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n

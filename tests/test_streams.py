@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from voxelframe.operators import progress as P
@@ -37,7 +40,9 @@ def test_chunk_arrivals_agree_with_missing_chunks(spark, small):
         assert r.complete == (gaps.get((r.layer_path, r.mip), 0) == 0)
 
 
-def test_arriving_slices_equal_decoded_planes(spark, small):
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_arriving_slices_equal_decoded_planes(spark, data_dir, folder_name):
+    small = os.path.join(data_dir, folder_name)
     got = jobs.ingest_arriving_slices(spark, small)
     t = jobs.Tables(spark, small)
     kinds = t.stack_jobs.filter(F.col("kind").isin(*AR.ARRIVING_KINDS)).select("layer_id", "size_z")
