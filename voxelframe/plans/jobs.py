@@ -295,6 +295,13 @@ def read_layer_docs(spark, folder):
     return S.read_layer_docs(docs)
 
 
+@shares_lineage_cuts
+def chunk_storage_summary(spark, folder):
+    """Bytes each level of each stored layer takes, the compressed share and the ratio to raw voxels."""
+    t = _t(spark, folder)
+    return S.storage_summary(t.layer_docs, t.chunk_files)
+
+
 @shares_lineage_cuts
 def read_stored_chunks(spark, folder):
     """Statistics of every readable mip-0 chunk; unreadable chunks are reported in their own table."""

@@ -312,6 +312,34 @@ RECEIPT_SCHEMA = T.StructType(
 )
 
 
+def storage_summary(docs: DataFrame, chunk_files: DataFrame) -> DataFrame:
+    """Bytes each level of each stored layer takes: per (layer_path, mip) of the winning documents,
+    n_chunks (grid chunks present), stored_bytes, raw_bytes (2 bytes per voxel of their boxes),
+    n_compressed (gzip chunks) and ratio = stored_bytes / raw_bytes.
+
+    Only the byte length and the first two bytes of each file leave the scan, so the file bytes
+    themselves are never shuffled. A chunk listed more than once counts once.
+    """
+    meta = chunk_files.select(
+        "path", F.length("content").alias("n_bytes"), (F.hex(F.substring("content", 1, 2)) == "1F8B").alias("gz")
+    )
+    per_path = meta.groupBy("path").agg(F.max("n_bytes").alias("n_bytes"), F.max("gz").alias("gz"))
+    scales = read_layer_docs(docs)
+    grid = match_chunk_paths(per_path, scales).filter(F.col("on_grid"))
+    raw = (F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0")) * (F.col("z1") - F.col("z0")) * F.lit(2)
+    per_level = grid.groupBy("layer_path", "mip").agg(
+        F.count(F.lit(1)).alias("n_chunks"), F.sum("n_bytes").alias("stored_bytes"),
+        F.sum(raw.cast("bigint")).alias("raw_bytes"), F.sum(F.col("gz").cast("int")).alias("n_compressed"),
+    )
+    out = scales.select("layer_path", "mip").join(per_level, ["layer_path", "mip"], "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "layer_path", "mip",
+        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("n_chunks", "stored_bytes", "raw_bytes", "n_compressed")],
+        F.when(F.col("raw_bytes") > 0, F.col("stored_bytes") / F.col("raw_bytes")).alias("ratio"),
+    )
+
+
 def _write_atomic(path: str, payload: bytes) -> None:
     os.makedirs(os.path.dirname(path), exist_ok=True)
     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
@@ -429,3 +457,40 @@ SELECT b.layer_path, b.mip, b.chunk_name
 FROM boxes b
 WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.path = b.layer_path || '/' || b.scale_key || '/' || b.chunk_name)
 """
+
+# Reference SQL: bytes stored per level of each winning document, against raw voxel bytes.
+STORAGE_SUMMARY_SQL = """
+WITH docs AS (""" + READ_LAYER_DOCS_SQL + """),
+c AS (
+    SELECT path, max(octet_length(content)) AS n_bytes, bool_or(starts_with(hex(content), '1F8B')) AS gz,
+        regexp_extract(path, '^(.*)/([^/]*)/([^/]*)$', ['layer_path', 'scale_key', 'name']) AS p
+    FROM chunk_files
+    GROUP BY path
+),
+b AS (
+    SELECT c.n_bytes, c.gz, d.layer_path, d.mip, d.size_x, d.size_y, d.size_z, d.chunk_x, d.chunk_y, d.chunk_z,
+        TRY_CAST(regexp_extract(c.p.name, '^([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)$', 1) AS BIGINT) AS x0,
+        TRY_CAST(regexp_extract(c.p.name, '^([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)$', 2) AS BIGINT) AS x1,
+        TRY_CAST(regexp_extract(c.p.name, '^([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)$', 3) AS BIGINT) AS y0,
+        TRY_CAST(regexp_extract(c.p.name, '^([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)$', 4) AS BIGINT) AS y1,
+        TRY_CAST(regexp_extract(c.p.name, '^([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)$', 5) AS BIGINT) AS z0,
+        TRY_CAST(regexp_extract(c.p.name, '^([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)_([0-9]+)-([0-9]+)$', 6) AS BIGINT) AS z1
+    FROM c JOIN docs d ON d.layer_path = c.p.layer_path AND d.scale_key = c.p.scale_key
+),
+g AS (
+    SELECT * FROM b
+    WHERE x0 % chunk_x = 0 AND x0 < size_x AND x1 = least(x0 + chunk_x, size_x)
+      AND y0 % chunk_y = 0 AND y0 < size_y AND y1 = least(y0 + chunk_y, size_y)
+      AND z0 % chunk_z = 0 AND z0 < size_z AND z1 = least(z0 + chunk_z, size_z)
+),
+lv AS (
+    SELECT layer_path, mip, count(*) AS n_chunks, sum(n_bytes) AS stored_bytes,
+        sum((x1 - x0) * (y1 - y0) * (z1 - z0) * 2) AS raw_bytes, sum(CAST(gz AS INTEGER)) AS n_compressed
+    FROM g GROUP BY layer_path, mip
+)
+SELECT d.layer_path, d.mip,
+    CAST(coalesce(lv.n_chunks, 0) AS BIGINT) AS n_chunks, CAST(coalesce(lv.stored_bytes, 0) AS BIGINT) AS stored_bytes,
+    CAST(coalesce(lv.raw_bytes, 0) AS BIGINT) AS raw_bytes, CAST(coalesce(lv.n_compressed, 0) AS BIGINT) AS n_compressed,
+    CASE WHEN lv.raw_bytes > 0 THEN lv.stored_bytes / lv.raw_bytes END AS ratio
+FROM docs d LEFT JOIN lv ON lv.layer_path = d.layer_path AND lv.mip = d.mip
+"""
