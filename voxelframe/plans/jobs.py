@@ -52,30 +52,35 @@ def _side_table(spark, name: str, df: DataFrame) -> DataFrame:
 
 @shares_lineage_cuts
 def list_stack_files(spark, folder):
+    """Slice files a '*tif' glob finds in each stack request's folder, with their length."""
     t = _t(spark, folder)
     return LS.list_stack_files(t.stack_jobs, t.source_files).select("layer_id", "path", "length", "empty")
 
 
 @shares_lineage_cuts
 def find_leaf_stack(spark, folder):
+    """For nested acquisition trees, the first folder without subfolders, which holds the slices."""
     t = _t(spark, folder)
     return LS.find_leaf_stack(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def select_sheet_channel(spark, folder):
+    """Raw requests' files of the requested light sheet and channel only."""
     t = _t(spark, folder)
     return LS.select_sheet_channel(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def index_slices(spark, folder):
+    """Plane index of every slice file: its rank in byte order of path, numbers never parsed."""
     t = _t(spark, folder)
     return LS.index_slices(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def resolve_source_paths(spark, folder):
+    """Input location and output layer path of every request, from its parameters."""
     return R.resolve_source_paths(_t(spark, folder).stack_jobs)
 
 
@@ -88,22 +93,26 @@ def validate_requests(spark, folder):
 
 @shares_lineage_cuts
 def infer_extents(spark, folder):
+    """Voxel extent of requests that do not declare one, measured from their files."""
     t = _t(spark, folder)
     return R.infer_extents(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def objective_resolution(spark, folder):
+    """Voxel size in nm of microscope requests from the objective and the z step."""
     return R.objective_resolution(_t(spark, folder).stack_jobs)
 
 
 @shares_lineage_cuts
 def atlas_resolution(spark, folder):
+    """Voxel size of registered and downsized volumes from the atlas named in the request."""
     return R.atlas_resolution(_t(spark, folder).stack_jobs)
 
 
 @shares_lineage_cuts
 def adaptive_pyramid_factors(spark, folder):
+    """Per-level factors for mips 1-5 that pull each volume's voxel counts towards a cube."""
     t = _t(spark, folder)
     jobs = t.stack_jobs.filter(F.col("kind").isin("corrected", "labels_adaptive"))
     return PY.adaptive_factors(R.infer_extents(jobs, t.source_files))
@@ -111,6 +120,7 @@ def adaptive_pyramid_factors(spark, folder):
 
 @shares_lineage_cuts
 def extent_audit(spark, folder):
+    """Declared extent of each request against what its files actually hold."""
     t = _t(spark, folder)
     declared = t.stack_jobs.filter(
         F.col("kind").isin(*C.STACK_KINDS) & F.col("size_x").isNotNull() & F.col("size_y").isNotNull()
@@ -130,36 +140,42 @@ def extent_audit(spark, folder):
 
 @shares_lineage_cuts
 def pending_planes(spark, folder):
+    """Plane indices each accepted request still has to do: all except the distinct finished ones."""
     t = _t(spark, folder)
     return P.pending_planes(t.stack_jobs, t.source_files, t.plane_marks)
 
 
 @shares_lineage_cuts
 def bind_pending_slices(spark, folder):
+    """Each pending plane index paired with the file that supplies it."""
     t = _t(spark, folder)
     return P.bind_pending_slices(t.stack_jobs, t.source_files, t.plane_marks)
 
 
 @shares_lineage_cuts
 def filter_planes_in_bounds(spark, folder):
+    """Plane indices below both the depth and the number of planes the input supplies."""
     t = _t(spark, folder)
     return P.filter_planes_in_bounds(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def stale_progress_marks(spark, folder):
+    """Finished planes whose file changed after the plane was marked, so they can be rebuilt."""
     t = _t(spark, folder)
     return P.stale_progress_marks(t.stack_jobs, t.source_files, t.plane_marks)
 
 
 @shares_lineage_cuts
 def resume_stack_ingest(spark, folder):
+    """Plane files a restarted ingest must still read, given the progress marks."""
     t = _t(spark, folder)
     return P.resume_stack_ingest(t.stack_jobs, t.source_files, t.plane_marks)
 
 
 @shares_lineage_cuts
 def layer_build_status(spark, folder):
+    """One status line per request: violations, depth, planes done and pending, bad files."""
     t = _t(spark, folder)
     jobs, files, marks = t.stack_jobs, t.source_files, t.plane_marks
     viol = R.validate_requests(jobs, files).groupBy("layer_id").agg(F.count(F.lit(1)).alias("n_violations"))
@@ -182,18 +198,21 @@ def layer_build_status(spark, folder):
 
 @shares_lineage_cuts
 def decode_slice_planes(spark, folder):
+    """Every listed slice file decoded into a plane of unsigned 16-bit voxels, with its statistics."""
     t = _t(spark, folder)
     return I.decode_slice_planes(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def decode_volume_pages(spark, folder):
+    """Every page of every 3-D file decoded as plane z = page number, with its statistics."""
     t = _t(spark, folder)
     return I.decode_volume_pages(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def cast_samples_uint16(spark, folder):
+    """Per request, what the plain uint16 cast did to the decoded samples."""
     t = _t(spark, folder)
     return I.cast_samples_uint16(t.stack_jobs, t.source_files)
 
@@ -207,30 +226,35 @@ def quarantine_source_files(spark, folder):
 
 @shares_lineage_cuts
 def slice_voxels(spark, folder):
+    """Every ingested voxel of every stack as one row (the flat voxel form)."""
     t = _t(spark, folder)
     return I.slice_voxels(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def flip_label_planes(spark, folder):
+    """Fixed-atlas label planes mirrored top to bottom, with their statistics."""
     t = _t(spark, folder)
     return I.flip_label_planes(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def reslice_along_y(spark, folder):
+    """Paxinos-registered volumes cut into x-z planes, one per y, with their statistics."""
     t = _t(spark, folder)
     return I.reslice_along_y(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def tile_ingest_grid(spark, folder):
+    """Every ingested plane cut on the 1024 x 1024 x 1 ingest grid, with chunk statistics."""
     t = _t(spark, folder)
     return I.tile_ingest_grid(t.stack_jobs, t.source_files)
 
 
 @shares_lineage_cuts
 def plane_intensity_profile(spark, folder):
+    """Intensity per plane of every image request, flagging dim planes."""
     t = _t(spark, folder)
     jobs = t.stack_jobs.filter(F.col("kind").isin("raw", "stitched", "blended", "corrected"))
     planes = I.stack_planes(jobs, t.source_files).filter(F.col("reason").isNull())
@@ -253,6 +277,7 @@ def _image_chunks(t: Tables) -> DataFrame:
 
 @shares_lineage_cuts
 def approx_display_range(spark, folder):
+    """Low and high intensity percentiles of each image layer, for the viewer's contrast window."""
     return L.display_range(_image_chunks(_t(spark, folder)))
 
 
@@ -273,6 +298,7 @@ def _label_volumes(t: Tables, flip_fixed: bool) -> DataFrame:
 
 @shares_lineage_cuts
 def approx_label_count(spark, folder):
+    """Approximate number of distinct labels in each segmentation volume, within 5%."""
     out = L.approx_label_count(_label_volumes(_t(spark, folder), flip_fixed=False))
     return out.select(F.col("layer_id").alias("volume"), F.col("n_voxels").cast("bigint"),
                       F.col("approx_labels").cast("bigint"))
@@ -280,6 +306,7 @@ def approx_label_count(spark, folder):
 
 @shares_lineage_cuts
 def label_bounding_boxes(spark, folder):
+    """Bounding box and voxel count of every label in every segmentation volume."""
     out = L.label_census(_label_volumes(_t(spark, folder), flip_fixed=True)).filter(F.col("label") > 0)
     return out.select(F.col("layer_id").alias("volume"), "label", F.col("n_voxels").cast("bigint"),
                       "x_min", "x_max", "y_min", "y_max", "z_min", "z_max")
@@ -312,6 +339,7 @@ def read_stored_chunks(spark, folder):
 
 @shares_lineage_cuts
 def missing_chunk_report(spark, folder):
+    """Chunks a stored layer's metadata promises but the store does not hold."""
     t = _t(spark, folder)
     return S.missing_chunk_report(t.layer_docs, t.chunk_files)
 
@@ -325,6 +353,7 @@ def chunk_integrity_report(spark, folder):
 
 @shares_lineage_cuts
 def stored_layer_inventory(spark, folder):
+    """What each stored layer's metadata promises against what its chunk files hold."""
     t = _t(spark, folder)
     return S.stored_layer_inventory(t.layer_docs, t.chunk_files)
 
@@ -419,11 +448,13 @@ def _one_level(spark, folder, layer_type):
 
 @shares_lineage_cuts
 def downsample_mean_level(spark, folder):
+    """The next level of each stored image layer: the floored mean of every 2 x 2 x 1 cell."""
     return _one_level(spark, folder, "image")
 
 
 @shares_lineage_cuts
 def downsample_mode_level(spark, folder):
+    """The next level of each stored segmentation: the most frequent label of every 2 x 2 x 1 cell."""
     return _one_level(spark, folder, "segmentation")
 
 
@@ -438,16 +469,19 @@ def _pyramid(spark, folder, layer_type, make_levels, compress):
 
 @shares_lineage_cuts
 def pyramid_inplane_levels(spark, folder):
+    """Mips 1-4 of each stored image layer in one pass, halving x and y; levels and scales written."""
     return _pyramid(spark, folder, "image", PY.inplane_levels, compress=True)
 
 
 @shares_lineage_cuts
 def pyramid_fixed_levels(spark, folder):
+    """Mips 1-5 of each stored segmentation with fixed factors, each pooled from the one before."""
     return _pyramid(spark, folder, "segmentation", PY.fixed_levels, compress=True)
 
 
 @shares_lineage_cuts
 def pyramid_adaptive_levels(spark, folder):
+    """Mips 1-5 of each stored layer with factors chosen from its shape, each from the one before."""
     return _pyramid(spark, folder, None, PY.adaptive_levels, compress=True)
 
 
@@ -458,6 +492,7 @@ def _segment_faces(spark, folder):
 
 @shares_lineage_cuts
 def mesh_segment_faces(spark, folder):
+    """Blocky surface of every label of each stored segmentation, per 256-voxel block."""
     faces, _, _ = _segment_faces(spark, folder)
     return faces.select(F.col("layer_id").alias("layer_path"), "label", "fragment_name",
                         F.col("n_faces").cast("bigint"), "area_nm2")
@@ -465,6 +500,7 @@ def mesh_segment_faces(spark, folder):
 
 @shares_lineage_cuts
 def mesh_manifests(spark, folder):
+    """For each label of each stored segmentation, its mesh fragments; manifests are written."""
     faces, _, scales = _segment_faces(spark, folder)
     manifests = M.mesh_manifests(faces)
     root = run_folder(spark, "meshes")
@@ -474,6 +510,7 @@ def mesh_manifests(spark, folder):
 
 @shares_lineage_cuts
 def write_mesh_files(spark, folder):
+    """Mesh fragments as binary vertices and triangles, then one manifest per label; receipts."""
     faces, chunks, scales = _segment_faces(spark, folder)
     root = run_folder(spark, "meshes")
     layers = scales.withColumn("layer_path", F.col("layer_id"))
@@ -506,16 +543,19 @@ def simplified_label_meshes(spark, folder):
 
 @shares_lineage_cuts
 def segment_properties_table(spark, folder):
+    """Each atlas's label names, one per label, as the viewer's property sidecar lists them."""
     return A.segment_properties_table(_t(spark, folder).atlas_terms)
 
 
 @shares_lineage_cuts
 def atlas_ancestry(spark, folder):
+    """Every label-ancestor pair of each atlas hierarchy, with the shortest depth."""
     return A.atlas_ancestry(_t(spark, folder).atlas_terms, materialize=materializer(run_folder(spark, "ancestry")))
 
 
 @shares_lineage_cuts
 def attach_cohort_segment_properties(spark, folder):
+    """Cohort animals' atlas layers get their atlas's label properties and a link to them."""
     t = _t(spark, folder)
     layers = A.cohort_layers(t.cohort_members, t.layer_docs, t.atlas_terms)
     root = run_folder(spark, "cohorts")
@@ -560,6 +600,7 @@ def _mm3(n):
 
 @shares_lineage_cuts
 def cohort_label_census(spark, folder):
+    """Voxels of every label in each cohort animal's atlas layer, with the label's name."""
     t = _t(spark, folder)
     counts = _cohort_counts(t, complete_only=True)
     names = A.segment_properties_table(t.atlas_terms)
@@ -570,6 +611,7 @@ def cohort_label_census(spark, folder):
 
 @shares_lineage_cuts
 def hierarchy_rollup_census(spark, folder):
+    """Voxel counts rolled up the label hierarchy, so each region includes its subregions."""
     t = _t(spark, folder)
     counts = _cohort_counts(t, complete_only=True).filter(F.col("label") > 0)
     anc = A.atlas_ancestry(t.atlas_terms, materialize=materializer(run_folder(spark, "ancestry")))
@@ -585,6 +627,7 @@ def hierarchy_rollup_census(spark, folder):
 
 @shares_lineage_cuts
 def unnamed_labels_report(spark, folder):
+    """Labels present in cohort layers that their atlas does not name."""
     t = _t(spark, folder)
     counts = _cohort_counts(t, complete_only=False).filter(F.col("label") > 0)
     names = A.segment_properties_table(t.atlas_terms).select("atlas", "label")
@@ -604,51 +647,61 @@ def _build(spark, folder, kinds, ingest_only=False) -> B.BuildResult:
 
 @shares_lineage_cuts
 def build_raw_image_layer(spark, folder):
+    """Raw light-sheet requests built into image layers with mips 0-4, resuming after marks."""
     return _build(spark, folder, ("raw",)).stats
 
 
 @shares_lineage_cuts
 def build_stitched_image_layer(spark, folder):
+    """Stitched stacks built into image layers with mips 0-4 at their declared extent."""
     return _build(spark, folder, ("stitched",)).stats
 
 
 @shares_lineage_cuts
 def build_blended_image_layer(spark, folder):
+    """Blended stacks built into image layers with mips 0-4 at their declared extent."""
     return _build(spark, folder, ("blended",)).stats
 
 
 @shares_lineage_cuts
 def build_downsized_image_layer(spark, folder):
+    """Downsized 3-D volumes built into one-level image layers at atlas resolution / 1.3."""
     return _build(spark, folder, ("downsized",)).stats
 
 
 @shares_lineage_cuts
 def build_registered_image_layer(spark, folder):
+    """Registered 3-D volumes built into one-level image layers at atlas resolution."""
     return _build(spark, folder, ("registered",)).stats
 
 
 @shares_lineage_cuts
 def build_fixed_label_layer(spark, folder):
+    """Annotation stacks built into mirrored segmentations with a fixed six-level mode pyramid."""
     return _build(spark, folder, ("labels_fixed",)).stats
 
 
 @shares_lineage_cuts
 def build_corrected_image_layer(spark, folder):
+    """Nested corrected stacks built into image layers with six shape-adaptive levels."""
     return _build(spark, folder, ("corrected",)).stats
 
 
 @shares_lineage_cuts
 def build_adaptive_label_layer(spark, folder):
+    """Annotation stacks built into segmentations with six shape-adaptive mode levels."""
     return _build(spark, folder, ("labels_adaptive",)).stats
 
 
 @shares_lineage_cuts
 def build_atlas_mesh_layer(spark, folder):
+    """3-D annotation volumes built into segmentations tagged Allen, with a mesh per label."""
     return _build(spark, folder, ("atlas_mesh",)).extra["mesh"]
 
 
 @shares_lineage_cuts
 def record_plane_progress(spark, folder):
+    """Ingest every accepted request's mip 0 and return the progress marks, earlier ones kept."""
     return _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS, ingest_only=True).progress
 
 
@@ -664,6 +717,7 @@ def publish_layer_info(spark, folder):
 
 @shares_lineage_cuts
 def write_layer_chunks(spark, folder):
+    """Ingest tiles of every built layer stored as raw chunk files; one receipt per file."""
     t = _t(spark, folder)
     reqs = R.accepted_requests(t.stack_jobs, t.source_files)
     scales = B.layer_scales(reqs, t.source_files).filter(F.col("mip") == 0)
@@ -674,6 +728,7 @@ def write_layer_chunks(spark, folder):
 
 @shares_lineage_cuts
 def run_requested_builds(spark, folder):
+    """Every request routed to the build for its kind in one job; one outcome per request."""
     t = _t(spark, folder)
     result = _build(spark, folder, C.STACK_KINDS + C.VOLUME_KINDS)
     n_chunks = result.stats.groupBy("layer_id").agg(F.count(F.lit(1)).alias("n_chunks"))
@@ -698,6 +753,7 @@ def run_requested_builds(spark, folder):
 
 @shares_lineage_cuts
 def stream_layer_completion(spark, folder):
+    """Progress marks followed as a stream: per request, planes done and the last mark's time."""
     t = _t(spark, folder)
     marks = table_stream(spark, folder, "plane_marks")
     return TR.layer_completion(spark, marks, t.stack_jobs, t.source_files, run_folder(spark, "layer-completion"))
@@ -705,6 +761,7 @@ def stream_layer_completion(spark, folder):
 
 @shares_lineage_cuts
 def stream_late_slices(spark, folder):
+    """The file listing followed as a stream: slice files that arrived after their request."""
     t = _t(spark, folder)
     listing = table_stream(spark, folder, "source_files")
     return TR.late_slices(spark, listing, t.stack_jobs, t.source_files, run_folder(spark, "late-slices"))
@@ -712,6 +769,7 @@ def stream_late_slices(spark, folder):
 
 @shares_lineage_cuts
 def stream_chunk_arrivals(spark, folder):
+    """Stored chunks followed as a stream: each layer level's completeness against its metadata."""
     t = _t(spark, folder)
     chunks = table_stream(spark, folder, "chunk_files")
     return TR.chunk_arrivals(spark, chunks, t.layer_docs, run_folder(spark, "chunk-arrivals"))
@@ -719,6 +777,7 @@ def stream_chunk_arrivals(spark, folder):
 
 @shares_lineage_cuts
 def ingest_arriving_slices(spark, folder):
+    """Slice files of raw, stitched and blended requests ingested as they arrive, each once."""
     t = _t(spark, folder)
     arrivals = table_stream(spark, folder, "source_files")
     return AR.ingest_arriving_slices(spark, arrivals, t.stack_jobs, run_folder(spark, "arriving-slices"))
