@@ -120,7 +120,9 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, batch: int = 12
     model, y = AttentionModel.untrained(seed=seed), np.array(labels, dtype=float)
     if not 0 < y.sum() < len(y):
         return model
-    x, begin = passages([t.encode() for t in texts])
+    # A few texts at a time: passages() needs many times their size for a moment.
+    parts = [passages([t.encode() for t in texts[i : i + 100]]) for i in range(0, len(texts), 100)]
+    x, begin = np.concatenate([p for p, _ in parts]), np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
     importance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     rng, step = np.random.default_rng(seed), 0
     mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
