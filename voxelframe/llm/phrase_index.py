@@ -97,11 +97,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, percent: in
     exact = F.filter("candidates", lambda c: F.slice(F.col("own"), c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
     hit = F.flatten(F.transform("exact", lambda c: F.sequence(c["start"], c["start"] + F.size(c["phrase"]) - 1)))
     matched = (docs.select("key", "text").join(found.hint("shuffle_hash"), "key")
-               .withColumn("own", own).where("size(own) > 0").withColumn("exact", exact)
+               .withColumn("own", own).withColumn("exact", exact)
                .select("key", F.xxhash64("text").alias("text_hash"), F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
                        F.array_sort(F.array_distinct(F.flatten(F.col("exact.items")))).alias("item_ids"))
-               .where("n_hit > 0").dropDuplicates(["key", "text_hash"]))
-    matched = stored(matched, f"{folder}/matched")
+               .dropDuplicates(["key", "text_hash"]))
+    matched = stored(matched, f"{folder}/matched").where("n_hit > 0")
     counted = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("n_words", F.coalesce(F.size(words(F.col("text"))), F.lit(0)).cast("long"))
     out = counted.join(matched, ["key", "text_hash"], "left").drop("key", "text_hash")
     return (out.withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
