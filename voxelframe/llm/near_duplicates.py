@@ -1,12 +1,13 @@
 """Groups near-duplicate documents by sketches of their word shingles.
 
-Every shingle has one hash value. A document keeps the three smallest values of each of 16 classes of
-values: its sketch. The three values of a class, taken together, name an inverted list, and documents
-whose sets overlap by 85 % meet in at least one of the 16 lists but once in four million times. Within
-a list, documents are compared with a hub, not with each other: first an estimate from the union of
-both sketches, then the exact overlap of the full shingle sets. Lists whose documents all turn out to
-be connected are done; the others go another round with more hubs, until every pair that could still
-join two groups has been compared. Documents with equal sets are one node throughout.
+Every shingle has one hash value. A document retains its 256 smallest values; the first 64 are its
+sketch. Six retained values at a time, picked by 32 fixed rules, name the inverted lists that the document
+is in: those whose sets overlap by 85 % meet in at least one list but for a few in a million, while
+those that share no more than a passage hardly ever meet. Within a list, documents are compared with a
+hub, not with each other: first an estimate from the union of both sketches, then the exact overlap of
+the full shingle sets. Lists whose documents all turn out to be connected are done; the others go another
+round with more hubs, until every pair that could still join two groups has been compared. Documents
+with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from voxelframe.llm.storage import documents_table, shared_folder, stored
 from voxelframe.llm.text import Words, mix, shingle_hashes, text_slices
 
-CLASSES = 16
-KEPT_PER_CLASS = 3
+RETAINED, SKETCHED = 256, 64
+LISTS, VALUES_PER_LIST = 32, 6
 NOTHING = np.uint64(0xFFFFFFFFFFFFFFFF)
-#: How far below the threshold an estimate may lie: four and a half standard errors of 48 values.
-ESTIMATE_MARGIN = 0.23
+#: How far below the threshold an estimate may lie: four and a half standard errors of 64 values.
+ESTIMATE_MARGIN = 0.2
 #: Each round compares this many times as many hubs per list as the one before.
 HUB_GROWTH = 8
 
@@ -44,28 +45,39 @@ def distinct_shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.nda
     return owner[new], values[new]
 
 
-def sketches(owner: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
-    """The smallest values of each class, as texts x classes x kept; missing ones are ``NOTHING``."""
-    slot = owner * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64)
-    order = np.argsort(slot, kind="stable")
-    slot, values = slot[order], values[order]
-    rank = np.arange(len(slot)) - np.searchsorted(slot, slot)
-    out = np.full((texts * CLASSES, KEPT_PER_CLASS), NOTHING)
-    low = rank < KEPT_PER_CLASS
-    out[slot[low], rank[low]] = values[low]
-    return out.reshape(texts, CLASSES, KEPT_PER_CLASS)
+def sketches(begin: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The ``SKETCHED`` smallest values of each text, one row each; missing ones are ``NOTHING``."""
+    place = begin[:-1, None] + np.arange(SKETCHED)
+    return np.where(place < begin[1:, None], np.append(values, NOTHING)[np.minimum(place, len(values))], NOTHING)
+
+
+def list_names(begin: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The lists of each text that has values, one row each.
+
+    A rule multiplies the retained values by an odd number, which puts them in another order, and
+    picks the smallest; six picks make a name.
+    """
+    size = np.minimum(np.diff(begin), RETAINED)
+    start = (np.cumsum(size) - size)[size > 0]
+    retained = values[np.repeat(begin[:-1] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    names = np.zeros((len(start), LISTS), dtype=np.uint64)
+    for number in range(LISTS if len(start) else 0):
+        name = np.full(len(start), number, dtype=np.uint64)
+        for pick in range(VALUES_PER_LIST):
+            rule = mix(np.array([number * VALUES_PER_LIST + pick + 1], dtype=np.uint64)) | np.uint64(1)
+            name = mix(name * np.uint64(0xD6E8FEB86659FD93) + np.minimum.reduceat(retained * rule, start))
+        names[:, number] = name
+    return names
 
 
 def estimated_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Per pair, the share of the union's sketch that lies in both sets."""
-    both = np.sort(np.concatenate([a, b], axis=2), axis=2)
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
     again = np.zeros(both.shape, dtype=bool)
-    again[:, :, 1:] = both[:, :, 1:] == both[:, :, :-1]
-    union = ~again & (both != NOTHING) & (np.cumsum(~again, axis=2) <= KEPT_PER_CLASS)
-    shared = union.copy()
-    shared[:, :, :-1] &= again[:, :, 1:]
-    shared[:, :, -1] = False
-    return shared.sum(axis=(1, 2)) / np.maximum(1, union.sum(axis=(1, 2)))
+    again[:, 1:] = both[:, 1:] == both[:, :-1]
+    union = ~again & (both != NOTHING) & (np.cumsum(~again, axis=1) <= SKETCHED)
+    shared = union[:, :-1] & again[:, 1:]
+    return shared.sum(axis=1) / np.maximum(1, union.sum(axis=1))
 
 
 def _longs(values: np.ndarray) -> pa.Array:
@@ -85,16 +97,11 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                     total = np.zeros(len(values) + 1, dtype=np.uint64)
                     np.cumsum(mix(values + np.uint64(salt)), out=total[1:])
                     names.append(total[begin[1:]] - total[begin[:-1]])
-                sketch = sketches(owner, values, len(texts))
-                lists = np.arange(CLASSES, dtype=np.uint64) + np.zeros((len(texts), 1), dtype=np.uint64)
-                for k in range(KEPT_PER_CLASS):
-                    lists = mix(lists * np.uint64(0xD6E8FEB86659FD93) + sketch[:, :, k])
-                filled = sketch[:, :, 0] != NOTHING
-                offsets = np.concatenate(([0], np.cumsum(filled.sum(axis=1))))
+                offsets = np.concatenate(([0], np.cumsum(np.where(np.diff(begin) > 0, LISTS, 0))))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(begin)), _longs(names[0]), _longs(names[1]),
-                     pa.array([s.tobytes() for s in sketch], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _longs(lists[filled]))],
+                     pa.array([s.tobytes() for s in sketches(begin, values)], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), _longs(list_names(begin, values).ravel()))],
                     ["doc_id", "n_shingles", "name_a", "name_b", "sketch", "lists"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -121,7 +128,7 @@ def likely_pairs(pairs: DataFrame, least: float) -> DataFrame:
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint64).reshape(-1, CLASSES, KEPT_PER_CLASS)
+                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint64).reshape(-1, SKETCHED)
                         for k in (2, 3))
                 yield batch.select([0, 1]).filter(pa.array(estimated_overlap(a, b) >= least))
 
