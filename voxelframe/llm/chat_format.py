@@ -31,13 +31,18 @@ class Layout:
         return F.xxhash64(F.lit(",".join(sorted(self.paths))))
 
 
+def _turn(role: str, text: str) -> str:
+    return f"named_struct('role', {role}, 'text', {text})"
+
+
 LAYOUTS = (
-    Layout(("messages[].content", "messages[].role"), "transform(messages, m -> struct(m.role, m.content))"),
-    Layout(("conversations[].from", "conversations[].value"),
-           "transform(conversations, m -> struct(case m.from when 'human' then 'user' when 'gpt' then 'assistant' else m.from end, m.value))"),
-    Layout(("completion", "prompt"), "array(struct('user', prompt), struct('assistant', completion))"),
-    Layout(("instruction", "output"), "array(struct('user', instruction), struct('assistant', output))"),
-    Layout(("input", "instruction", "output"), "array(struct('user', concat(instruction, '\\n\\n', input)), struct('assistant', output))"),
+    Layout(("messages[].content", "messages[].role"), f"transform(messages, m -> {_turn('m.role', 'm.content')})"),
+    Layout(("conversations[].from", "conversations[].value"), "transform(conversations, m -> " + _turn(
+        "case m.from when 'human' then 'user' when 'gpt' then 'assistant' else m.from end", "m.value") + ")"),
+    Layout(("completion", "prompt"), f"array({_turn("'user'", 'prompt')}, {_turn("'assistant'", 'completion')})"),
+    Layout(("instruction", "output"), f"array({_turn("'user'", 'instruction')}, {_turn("'assistant'", 'output')})"),
+    Layout(("input", "instruction", "output"),
+           f"array({_turn("'user'", "concat_ws(repeat(char(10), 2), instruction, input)")}, {_turn("'assistant'", 'output')})"),
 )
 
 

@@ -62,7 +62,8 @@ class PerfectHash:
 
     @staticmethod
     def _position(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
-        return (mix(keys + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(bits)).astype(np.int64)
+        salt = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        return (mix(keys + salt) % np.uint64(bits)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:

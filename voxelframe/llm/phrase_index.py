@@ -62,8 +62,11 @@ def phrase_starts(index: DataFrame, wanted: DataFrame, folder: str, slack: int =
     anchors = stored(ranked.where(F.col("rank") <= RAREST).join(possible.where("fewest > 0"), "phrase_id")
                      .select("term", "phrase_id", "place", "rank", "lists"), f"{folder}/anchors")
     hits = index.join(anchors, "term").select("key", "phrase_id", "rank", "lists", (F.col("position") - F.col("place")).alias("start"))
+    hits = hits.where(f"start >= {-slack}")
     if not slack:
-        return (hits.groupBy("key", "phrase_id", "start").agg(F.count("*").alias("found"), F.first("lists").alias("lists"))
+        # Repeated rows of a document repeat its postings, so the lists are counted, not the hits.
+        found = F.expr("bit_count(bit_or(shiftleft(1, rank)))").alias("found")
+        return (hits.groupBy("key", "phrase_id", "start").agg(found, F.first("lists").alias("lists"))
                 .where("found = lists").select("key", "phrase_id", "start"))
     hits = hits.withColumn("cell", F.floor(F.col("start") / (slack + 1)))
     first = hits.where("rank = 1").withColumn("cell", F.explode(F.array(*(F.col("cell") + d for d in (-1, 0, 1)))))

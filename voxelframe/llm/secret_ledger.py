@@ -44,13 +44,14 @@ def scan_contents(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         F.struct(F.lit(r.kind).alias("kind"), F.lit(r.pattern).alias("pattern"), F.lit(r.group).alias("part"), F.lit(r.least).alias("least"),
                  F.when(F.array_contains("unseen", r.kind), F.regexp_extract_all("content", F.lit(r.pattern), F.lit(0))).alias("matches"))
         for r in rules))
-    hits = contents.select("blob", "content", F.explode(F.filter(found, lambda f: F.size(f["matches"]) > 0)).alias("f"))
+    # Repeated rows of one path bring a content more than once; each is followed by itself.
+    hits = contents.withColumn("copy", F.monotonically_increasing_id()).select("blob", "copy", "content", F.explode(F.filter(found, lambda f: F.size(f["matches"]) > 0)).alias("f"))
     # The text before a match and the matches before it add up to where it begins.
-    hits = hits.select("blob", "f.kind", "f.pattern", "f.part", "f.least", F.col("f.matches").alias("match"),
+    hits = hits.select("blob", "copy", "f.kind", "f.pattern", "f.part", "f.least", F.col("f.matches").alias("match"),
                        F.expr("transform(split(content, f.pattern), p -> length(p))").alias("gap"))
-    rows = hits.select("blob", "kind", "pattern", "part", "least", F.posexplode(F.arrays_zip("match", "gap")).alias("n", "m"))
+    rows = hits.select("blob", "copy", "kind", "pattern", "part", "least", F.posexplode(F.arrays_zip("match", "gap")).alias("n", "m"))
     rows = rows.where("m.match is not null").select("*", F.length("m.match").alias("size"))
-    so_far = Window.partitionBy("blob", "kind").orderBy("n")
+    so_far = Window.partitionBy("copy", "kind").orderBy("n")
     end = F.sum(F.col("m.gap") + F.col("size")).over(so_far)
     counted = F.length(F.expr("regexp_extract(m.match, pattern, part)")) >= F.col("least")
     return (rows.select("blob", "kind", (end - F.col("size")).alias("start"), end.alias("end"), counted.alias("counted"))
