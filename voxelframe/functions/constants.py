@@ -9,8 +9,6 @@ VOLUME_KINDS = ("downsized", "registered", "atlas_mesh")
 # Kinds that hold label ids rather than intensities.
 LABEL_KINDS = ("labels_fixed", "labels_adaptive", "atlas_mesh")
 IMAGE_KINDS = ("raw", "stitched", "blended", "corrected", "downsized", "registered")
-# Kinds ingested from plain slice folders (no sheet filter, no nesting).
-PLAIN_STACK_KINDS = ("stitched", "blended", "labels_fixed", "labels_adaptive")
 
 # In-plane voxel size in nm for each microscope objective (exact names).
 OBJECTIVE_XY_NM = {"4x": 1630, "1.3x": 5000, "1.1x": 5909, "3.6x": 1866}

@@ -125,6 +125,10 @@ def _first(tags: dict[int, list[int]], tag: int, default: int | None = None) ->
 
 
 def _page_from_tags(tags: dict[int, list[int]], endian: str, size: int) -> Page:
+    offsets, counts = tags.get(_TAG_STRIP_OFFSETS), tags.get(_TAG_STRIP_BYTE_COUNTS)
+    # A cut file is reported as such, whatever its layout.
+    if any(off + cnt > size for off, cnt in zip(offsets or (), counts or ())):
+        raise TiffError(TRUNCATED, "strip beyond end of file")
     width = _first(tags, _TAG_WIDTH)
     height = _first(tags, _TAG_HEIGHT)
     if _first(tags, _TAG_SAMPLES_PER_PIXEL, 1) != 1:
@@ -138,13 +142,8 @@ def _page_from_tags(tags: dict[int, list[int]], endian: str, size: int) -> Page:
         raise TiffError(UNSUPPORTED, f"compression {compression}")
     if _first(tags, _TAG_PREDICTOR, 1) != 1:
         raise TiffError(UNSUPPORTED, "predictor")
-    offsets = tags.get(_TAG_STRIP_OFFSETS)
-    counts = tags.get(_TAG_STRIP_BYTE_COUNTS)
     if not offsets or not counts or len(offsets) != len(counts):
         raise TiffError(UNSUPPORTED, "strip tags")
-    for off, cnt in zip(offsets, counts):
-        if off + cnt > size:
-            raise TiffError(TRUNCATED, "strip beyond end of file")
     return Page(width, height, dtype, compression, tuple(zip(offsets, counts)))
 
 
@@ -171,15 +170,17 @@ def probe(buf: bytes) -> tuple[str | None, int, int, int, str]:
     """Check a whole file without keeping its pixels.
 
     Returns (reason or None, width, height, pages, sample type). Every page is
-    decoded so a truncated strip or a float NaN is found before ingest.
+    decoded so a truncated strip or a float NaN is found before ingest. A file with
+    NaN samples decodes, so its extent is given as well.
     """
+    reason = None
     try:
         _, pages = read_pages(buf)
         for page in pages:
             samples = decode_page(buf, page)
             if samples.dtype.kind == "f" and not np.isfinite(samples).all():
-                raise TiffError(NAN)
+                reason = NAN
     except TiffError as exc:
         return exc.reason, 0, 0, 0, ""
     first = pages[0]
-    return None, first.width, first.height, len(pages), first.dtype.kind + str(first.dtype.itemsize)
+    return reason, first.width, first.height, len(pages), first.dtype.kind + str(first.dtype.itemsize)

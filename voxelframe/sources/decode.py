@@ -59,27 +59,17 @@ def with_source_identity(files: DataFrame) -> DataFrame:
             "_src", F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
         )
     except AnalysisException:
-        return files.withColumn("_src", F.lit(None).cast("string"))
-
-
-# Index rows (request, plane, path, row id) take a few hundred bytes each; up to this many are
-# broadcast, which keeps them far below Spark's broadcast limit.
-BROADCAST_INDEX_ROWS = 500_000
+        return files.withColumn("_src", F.lit(""))
 
 
 def join_content(index: DataFrame, files: DataFrame) -> DataFrame:
     """Attach file bytes to index rows carrying (path, _src).
 
-    When the index has at most ``BROADCAST_INDEX_ROWS`` rows it is broadcast, so the file bytes
-    are joined where they are read and never shuffled; a larger index is joined by a shuffle on
-    the path.
+    The key names one row of the listing, so no key is hot, and Spark picks the join by its own size
+    check: a small index is broadcast to where the bytes are read.
     """
-    content = with_source_identity(files).select(
-        F.col("path").alias("_cpath"), F.col("_src").alias("_csrc"), "content"
-    )
-    cond = (F.col("path") == F.col("_cpath")) & F.col("_src").eqNullSafe(F.col("_csrc"))
-    side = F.broadcast(index) if index.count() <= BROADCAST_INDEX_ROWS else index
-    return side.join(content, cond).drop("_cpath", "_csrc")
+    content = with_source_identity(files).select("path", "_src", "content")
+    return index.withColumn("_src", F.coalesce("_src", F.lit(""))).join(content, ["path", "_src"])
 
 
 def _plane_row(layer_id, z, path, samples: np.ndarray | None, reason: str | None, cast=None) -> dict:

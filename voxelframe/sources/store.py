@@ -13,7 +13,6 @@ never sees half a file.
 from __future__ import annotations
 
 import gzip
-import json
 import os
 import uuid
 import zlib
@@ -111,7 +110,7 @@ def match_chunk_paths(rows: DataFrame, scales: DataFrame) -> DataFrame:
     )
     boxes = {}
     for i, c in enumerate(["x0", "x1", "y0", "y1", "z0", "z1"]):
-        boxes[c] = F.when(F.col("name").rlike(_BOX), F.regexp_extract("name", _BOX, i + 1).cast("int"))
+        boxes[c] = F.when(F.col("name").rlike(_BOX), F.regexp_extract("name", _BOX, i + 1).try_cast("int"))
     matched = matched.withColumns(boxes)
     on_grid = F.lit(True)
     for a in "xyz":
@@ -248,9 +247,12 @@ def missing_chunk_report(docs: DataFrame, chunk_files: DataFrame) -> DataFrame:
 
 
 def complete_layers(docs: DataFrame, chunk_files: DataFrame) -> DataFrame:
-    """mip-0 scales whose every expected box is a readable chunk and no chunk file is unreadable."""
+    """mip-0 scales whose every expected box is a readable chunk and no chunk file is unreadable.
+
+    A file whose name is no box is not a chunk and doesn't count against its layer.
+    """
     scales = read_layer_docs(docs).filter(F.col("mip") == 0)
-    listing = chunk_listing(chunk_files, scales)
+    listing = chunk_listing(chunk_files, scales).filter(F.col("x0").isNotNull())
     read = read_chunk_contents(listing.filter(F.col("n_contents") == 1), chunk_files)
     good = read.filter(F.col("reason").isNull()).select(
         F.col("layer_id").alias("layer_path"), "mip", ch.chunk_name_col().alias("chunk_name")
@@ -390,11 +392,6 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
     return docs.select("layer_id", "layer_path", "name", "doc").mapInPandas(_doc_writer(root), RECEIPT_SCHEMA)
 
 
-def sorted_json(text: str) -> str:
-    """Re-serialise a JSON object with its keys sorted at every level."""
-    return json.dumps(json.loads(text), sort_keys=True)
-
-
 
 # Reference SQL (DuckDB, over the tables as views): one row per (layer_path, mip) of each winning
 # parsable document, the latest per path, ties to the larger text.
