@@ -93,3 +93,32 @@ def test_faces_do_not_depend_on_block_borders(spark):
     rows = _faces(spark, volume)
     assert len(rows) == 2
     assert sum(r.n_faces for r in rows) == 10
+
+
+@pytest.mark.parametrize("missing", [0, 4, 8])
+@pytest.mark.parametrize("method", ["mean", "mode"])
+def test_missing_plane_and_narrow_plane_stay_gaps(spark, volume, missing, method):
+    labels = volume % 3 + 1 if method == "mode" else volume
+    planes = planes_df(spark, labels).filter(F.col("z0") != missing)
+    narrow = planes_df(spark, labels[:, :, :20]).filter(F.col("z0") == 2)
+    extent = spark.createDataFrame([("L", 37, 23, 9)], "layer_id string, size_x int, size_y int, size_z int")
+    fitted = ch.fit_planes(planes.filter(F.col("z0") != 2).unionByName(narrow), extent)
+    boxes = ch.regrid(fitted, (128, 128, 64), extent)
+    present = np.ones(labels.shape, dtype=bool)
+    present[missing] = False
+    present[2, :, 20:] = False
+
+    stats = ch.chunk_stats(boxes).first()
+    assert (stats.chunk_name, stats.n_voxels) == ("0-37_0-23_0-9", present.sum())
+    assert stats.sum_v == labels[present].sum() and stats.min_v == labels[present].min()
+
+    level = ch.pool_level(boxes, pool_params(spark, method, (2, 2, 2), (37, 23, 9)))
+    row = level.first()
+    got = np.frombuffer(row.data, dtype="<u2").reshape(row.nz, row.ny, row.nx)
+    mask = ch.unpack_mask(row.present, row.nx, row.ny, row.nz)
+    for z, y, x in np.ndindex(got.shape):
+        cell = np.s_[2 * z:2 * z + 2, 2 * y:2 * y + 2, 2 * x:2 * x + 2]
+        kept = labels[cell][present[cell]].astype(np.int64)
+        assert mask[z, y, x] == bool(kept.size)
+        if kept.size:
+            assert got[z, y, x] == (kept.sum() // kept.size if method == "mean" else np.bincount(kept).argmax())

@@ -4,6 +4,10 @@ A chunk row is ``layer_id, mip, x0, y0, z0, nx, ny, nz, data`` with ``data`` the
 uint16 little-endian voxels of the box, x fastest. Work inside a task is numpy
 over one chunk; anything that spans chunks goes through one shuffle keyed by
 the output chunk, so a group never holds more than one output chunk's inputs.
+
+Boxes follow the grid and the layer's extent, not the voxels at hand. Where planes are missing,
+``present`` marks the voxels that exist, one bit each in the order of ``data``; null means all. Gaps
+hold 0 in ``data`` but never count in statistics, means or votes.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ CHUNK_FIELDS = [
 ]
 CHUNK_SCHEMA = T.StructType(CHUNK_FIELDS)
 CHUNK_COLS = [f.name for f in CHUNK_FIELDS]
+GRID_FIELDS = CHUNK_FIELDS + [T.StructField("present", T.BinaryType())]
+GRID_SCHEMA = T.StructType(GRID_FIELDS)
+GRID_COLS = [f.name for f in GRID_FIELDS]
 
 STATS_SCHEMA = T.StructType(
     CHUNK_FIELDS[:8]
@@ -53,13 +60,31 @@ def chunk_name_col() -> Column:
     )
 
 
+def pack_mask(mask: np.ndarray) -> bytes | None:
+    return None if mask.all() else np.packbits(mask).tobytes()
+
+
+def unpack_mask(present: bytes | None, nx: int, ny: int, nz: int) -> np.ndarray:
+    if present is None:
+        return np.ones((nz, ny, nx), dtype=bool)
+    bits = np.unpackbits(np.frombuffer(present, dtype=np.uint8), count=nx * ny * nz)
+    return bits.astype(bool).reshape(nz, ny, nx)
+
+
+def _with_gaps(chunks: DataFrame) -> DataFrame:
+    """Chunks with their ``present`` column; chunks that lack it have no gaps."""
+    return chunks if "present" in chunks.columns else chunks.withColumn("present", F.lit(None).cast("binary"))
+
+
 def _stats_rows(batches):
     cols = STATS_SCHEMA.fieldNames()
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
             arr = vol.from_bytes(r.data, r.nx, r.ny, r.nz)
-            n, s, c = vol.stats(arr, r.x0, r.y0, r.z0)
+            mask = unpack_mask(r.present, r.nx, r.ny, r.nz)
+            n, s, c = vol.masked_stats(arr, mask, r.x0, r.y0, r.z0)
+            arr = arr[mask]
             out.append((r.layer_id, r.mip, r.x0, r.y0, r.z0, r.nx, r.ny, r.nz,
                         vol.chunk_name(r.x0, r.x0 + r.nx, r.y0, r.y0 + r.ny, r.z0, r.z0 + r.nz),
                         n, s, c, int(arr.min()) if n else None, int(arr.max()) if n else None))
@@ -68,7 +93,7 @@ def _stats_rows(batches):
 
 def chunk_stats(chunks: DataFrame) -> DataFrame:
     """Per chunk: chunk_name, n_voxels, sum_v, checksum (weights 1+x%8+8(y%4)+32(z%2)), min_v, max_v."""
-    return chunks.select(*CHUNK_COLS).mapInPandas(_stats_rows, STATS_SCHEMA)
+    return _with_gaps(chunks).select(*GRID_COLS).mapInPandas(_stats_rows, STATS_SCHEMA)
 
 
 def summary(stats: DataFrame, key: str = "layer_id") -> DataFrame:
@@ -84,71 +109,80 @@ def _cut_rows(grid):
             out = []
             for r in pdf.itertuples(index=False):
                 arr = vol.from_bytes(r.data, r.nx, r.ny, r.nz)
+                mask = unpack_mask(r.present, r.nx, r.ny, r.nz)
                 for za, zb in vol.grid_ranges(r.z0, r.z0 + r.nz, gz):
                     for ya, yb in vol.grid_ranges(r.y0, r.y0 + r.ny, gy):
                         for xa, xb in vol.grid_ranges(r.x0, r.x0 + r.nx, gx):
-                            piece = arr[za - r.z0 : zb - r.z0, ya - r.y0 : yb - r.y0, xa - r.x0 : xb - r.x0]
-                            out.append((r.layer_id, r.mip, xa, ya, za, xb - xa, yb - ya, zb - za, vol.to_bytes(piece)))
-            yield pd.DataFrame(out, columns=CHUNK_COLS)
+                            box = (slice(za - r.z0, zb - r.z0), slice(ya - r.y0, yb - r.y0), slice(xa - r.x0, xb - r.x0))
+                            if mask[box].any():
+                                out.append((r.layer_id, r.mip, xa, ya, za, xb - xa, yb - ya, zb - za,
+                                            vol.to_bytes(arr[box]), pack_mask(mask[box])))
+            yield pd.DataFrame(out, columns=GRID_COLS)
 
     return run
 
 
 def cut(chunks: DataFrame, grid: tuple[int, int, int]) -> DataFrame:
-    """Split every chunk on a grid anchored at 0 (x, y, z cell sizes). No shuffle."""
-    return chunks.select(*CHUNK_COLS).mapInPandas(_cut_rows(grid), CHUNK_SCHEMA)
+    """Split every chunk on a grid anchored at 0 (x, y, z cell sizes). No shuffle; boxes without voxels go."""
+    return _with_gaps(chunks).select(*GRID_COLS).mapInPandas(_cut_rows(grid), GRID_SCHEMA)
 
 
-def crop(chunks: DataFrame, extents: DataFrame) -> DataFrame:
-    """Clip chunks to each layer's extent (layer_id, size_x, size_y, size_z); boxes fully outside go."""
+def _fit_rows(batches):
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            data, present = r.data, None
+            if (r.nx, r.ny) != (r.size_x, r.size_y):
+                ny, nx = min(r.ny, r.size_y), min(r.nx, r.size_x)
+                plane = np.zeros((r.nz, r.size_y, r.size_x), dtype=np.uint16)
+                mask = np.zeros(plane.shape, dtype=bool)
+                plane[:, :ny, :nx] = vol.from_bytes(r.data, r.nx, r.ny, r.nz)[:, :ny, :nx]
+                mask[:, :ny, :nx] = True
+                data, present = vol.to_bytes(plane), pack_mask(mask)
+            out.append((r.layer_id, r.mip, 0, 0, r.z0, r.size_x, r.size_y, r.nz, data, present))
+        yield pd.DataFrame(out, columns=GRID_COLS)
+
+
+def fit_planes(planes: DataFrame, extents: DataFrame) -> DataFrame:
+    """Whole planes brought to their layer's extent (layer_id, size_x, size_y, size_z).
+
+    Voxels and planes beyond it go; what a smaller plane lacks becomes a gap.
+    """
     ext = extents.select("layer_id", "size_x", "size_y", "size_z")
-    joined = chunks.join(ext, "layer_id").filter(
-        (F.col("x0") < F.col("size_x")) & (F.col("y0") < F.col("size_y")) & (F.col("z0") < F.col("size_z"))
-    )
+    joined = planes.select(*CHUNK_COLS).join(ext, "layer_id").filter(F.col("z0") < F.col("size_z"))
+    return joined.mapInPandas(_fit_rows, GRID_SCHEMA)
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                nx, ny, nz = min(r.nx, r.size_x - r.x0), min(r.ny, r.size_y - r.y0), min(r.nz, r.size_z - r.z0)
-                data = r.data
-                if (nx, ny, nz) != (r.nx, r.ny, r.nz):
-                    data = vol.to_bytes(vol.from_bytes(r.data, r.nx, r.ny, r.nz)[:nz, :ny, :nx])
-                out.append((r.layer_id, r.mip, r.x0, r.y0, r.z0, nx, ny, nz, data))
-            yield pd.DataFrame(out, columns=CHUNK_COLS)
-
-    return joined.select(*CHUNK_COLS, "size_x", "size_y", "size_z").mapInPandas(run, CHUNK_SCHEMA)
 
+def _assemble(grid, bounded: bool):
+    gx, gy, gz = grid
 
-def _assemble_group():
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
-        x1 = int((pdf.x0 + pdf.nx).max())
-        y1 = int((pdf.y0 + pdf.ny).max())
-        z1 = int((pdf.z0 + pdf.nz).max())
-        x0, y0, z0 = int(pdf.x0.min()), int(pdf.y0.min()), int(pdf.z0.min())
+        x0, y0, z0 = int(first["_tx"]) * gx, int(first["_ty"]) * gy, int(first["_tz"]) * gz
+        if bounded:
+            ends = first.size_x, first.size_y, first.size_z
+        else:
+            ends = (pdf.x0 + pdf.nx).max(), (pdf.y0 + pdf.ny).max(), (pdf.z0 + pdf.nz).max()
+        x1, y1, z1 = min(x0 + gx, int(ends[0])), min(y0 + gy, int(ends[1])), min(z0 + gz, int(ends[2]))
         block = np.zeros((z1 - z0, y1 - y0, x1 - x0), dtype=np.uint16)
-        seen = set()
-        for r in pdf.itertuples(index=False):
-            key = (r.x0, r.y0, r.z0, r.nx, r.ny, r.nz)
-            if key in seen:  # the same piece listed twice is placed once
-                continue
-            seen.add(key)
-            block[r.z0 - z0 : r.z0 - z0 + r.nz, r.y0 - y0 : r.y0 - y0 + r.ny, r.x0 - x0 : r.x0 - x0 + r.nx] = (
-                vol.from_bytes(r.data, r.nx, r.ny, r.nz)
-            )
+        mask = np.zeros(block.shape, dtype=bool)
+        for r in pdf.itertuples(index=False):  # a piece listed twice lands on itself
+            box = (slice(r.z0 - z0, r.z0 - z0 + r.nz), slice(r.y0 - y0, r.y0 - y0 + r.ny), slice(r.x0 - x0, r.x0 - x0 + r.nx))
+            block[box] = vol.from_bytes(r.data, r.nx, r.ny, r.nz)
+            mask[box] = unpack_mask(r.present, r.nx, r.ny, r.nz)
         return pd.DataFrame(
-            [(first.layer_id, int(first.mip), x0, y0, z0, x1 - x0, y1 - y0, z1 - z0, vol.to_bytes(block))],
-            columns=CHUNK_COLS,
+            [(first.layer_id, int(first.mip), x0, y0, z0, x1 - x0, y1 - y0, z1 - z0, vol.to_bytes(block), pack_mask(mask))],
+            columns=GRID_COLS,
         )
 
     return run
 
 
-def regrid(chunks: DataFrame, grid: tuple[int, int, int]) -> DataFrame:
+def regrid(chunks: DataFrame, grid: tuple[int, int, int], extents: DataFrame | None = None) -> DataFrame:
     """Regrid chunks onto a new grid: cut pieces map-side, one shuffle keyed by target cell, assemble.
 
-    Each target group holds exactly the voxels of one output chunk.
+    Each target group holds exactly the voxels of one output chunk. With ``extents`` (layer_id,
+    size_x, size_y, size_z) boxes end at the layer's extent; without, where their last voxels end.
     """
     gx, gy, gz = grid
     pieces = cut(chunks, grid).withColumns(
@@ -156,9 +190,9 @@ def regrid(chunks: DataFrame, grid: tuple[int, int, int]) -> DataFrame:
          "_ty": F.floor(F.col("y0") / gy).cast("int"),
          "_tz": F.floor(F.col("z0") / gz).cast("int")}
     )
-    return pieces.groupBy("layer_id", "mip", "_tx", "_ty", "_tz").applyInPandas(
-        lambda pdf: _assemble_group()(pdf.drop(columns=["_tx", "_ty", "_tz"])), CHUNK_SCHEMA
-    )
+    if extents is not None:
+        pieces = pieces.join(extents.select("layer_id", "size_x", "size_y", "size_z"), "layer_id")
+    return pieces.groupBy("layer_id", "mip", "_tx", "_ty", "_tz").applyInPandas(_assemble(grid, extents is not None), GRID_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -189,7 +223,7 @@ _PIECE_SCHEMA = T.StructType(
 )
 _PIECE_COLS = _PIECE_SCHEMA.fieldNames()
 
-LEVEL_FIELDS = CHUNK_FIELDS + [T.StructField("sums", T.BinaryType()), T.StructField("counts", T.BinaryType())]
+LEVEL_FIELDS = GRID_FIELDS + [T.StructField("sums", T.BinaryType()), T.StructField("counts", T.BinaryType())]
 LEVEL_SCHEMA = T.StructType(LEVEL_FIELDS)
 LEVEL_COLS = LEVEL_SCHEMA.fieldNames()
 
@@ -214,7 +248,7 @@ def _pool_pieces(exact: bool):
                     src_cnt = np.frombuffer(r.counts, dtype="<i4").reshape(r.nz, r.ny, r.nx).astype(np.int64)
                 else:
                     src_sum = vol.from_bytes(r.data, r.nx, r.ny, r.nz).astype(np.int64)
-                    src_cnt = np.ones_like(src_sum)
+                    src_cnt = unpack_mask(r.present, r.nx, r.ny, r.nz).astype(np.int64)
                 o = (r.x0, r.y0, r.z0)
                 n = (r.nx, r.ny, r.nz)
                 for za, zb in vol.grid_ranges(o[2], o[2] + n[2], span[2]):
@@ -223,10 +257,12 @@ def _pool_pieces(exact: bool):
                             sl = (slice(za - o[2], zb - o[2]), slice(ya - o[1], yb - o[1]), slice(xa - o[0], xb - o[0]))
                             t = (xa // span[0], ya // span[1], za // span[2])
                             params = (r.fx, r.fy, r.fz, r.cx, r.cy, r.cz, r.sx, r.sy, r.sz)
+                            if not src_cnt[sl].any():
+                                continue
                             if mode:
                                 vals = src_sum[sl].astype("<u2")
                                 out.append((r.layer_id, r.mip + 1, *t, xa, ya, za, xb - xa, yb - ya, zb - za,
-                                            vals.tobytes(), None, r.method, *params))
+                                            vals.tobytes(), pack_mask(src_cnt[sl] > 0), r.method, *params))
                                 continue
                             # Cell-aligned window around the piece, so partial cells sum correctly.
                             lo = (xa // f[0] * f[0], ya // f[1] * f[1], za // f[2] * f[2])
@@ -274,7 +310,7 @@ def _pool_assemble():
                 if zc <= 0 or yc <= 0 or xc <= 0:
                     continue
                 block[za : za + zc, ya : ya + yc, xa : xa + xc] = vals[:zc, :yc, :xc]
-                mask[za : za + zc, ya : ya + yc, xa : xa + xc] = True
+                mask[za : za + zc, ya : ya + yc, xa : xa + xc] = unpack_mask(r.counts, r.nx, r.ny, r.nz)[:zc, :yc, :xc]
             values, counts = vol.pool_mode(block, mask, (fz, fy, fx))
             sums = values.astype(np.int64)
         else:
@@ -290,8 +326,10 @@ def _pool_assemble():
                 sums[za : za + zc, ya : ya + yc, xa : xa + xc] += s[:zc, :yc, :xc]
                 counts[za : za + zc, ya : ya + yc, xa : xa + xc] += c[:zc, :yc, :xc]
             values = np.where(counts > 0, sums // np.maximum(counts, 1), 0)
+        if not counts.any():
+            return pd.DataFrame([], columns=LEVEL_COLS)
         return pd.DataFrame(
-            [(r0.layer_id, int(r0.mip), X0, Y0, Z0, shape[2], shape[1], shape[0], vol.to_bytes(values),
+            [(r0.layer_id, int(r0.mip), X0, Y0, Z0, shape[2], shape[1], shape[0], vol.to_bytes(values), pack_mask(counts > 0),
               None if mode else sums.astype("<i8").tobytes(), None if mode else counts.astype("<i4").tobytes())],
             columns=LEVEL_COLS,
         )
@@ -308,7 +346,7 @@ def pool_level(level: DataFrame, params: DataFrame, exact: bool = False) -> Data
     ``counts`` of its input instead of the floored values, so every level equals a direct mean over
     mip 0. Returns chunks with ``sums`` and ``counts`` for chaining.
     """
-    cols = CHUNK_COLS + (["sums", "counts"] if exact and "sums" in level.columns else [])
-    src = level.select(*cols).join(params.select("layer_id", "method", *POOL_PARAMS), "layer_id")
+    cols = GRID_COLS + (["sums", "counts"] if exact and "sums" in level.columns else [])
+    src = _with_gaps(level).select(*cols).join(params.select("layer_id", "method", *POOL_PARAMS), "layer_id")
     pieces = src.mapInPandas(_pool_pieces(exact), _PIECE_SCHEMA)
     return pieces.groupBy("layer_id", "mip", "tx", "ty", "tz").applyInPandas(_pool_assemble(), LEVEL_SCHEMA)

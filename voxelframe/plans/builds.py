@@ -2,7 +2,7 @@
 
 Every build is the same chain, parameterised per kind by the ``layer_scales`` table:
 
-    decode planes -> crop (and flip) -> mip-0 chunks -> write tiles of unfinished planes
+    decode planes -> fit to the extent (and flip) -> mip-0 chunks -> write tiles of unfinished planes
     -> record progress -> pool each level from the one before, storing it first -> publish info
 
 The per-layer scale table (one row per layer and mip) drives both the pooling parameters and
@@ -24,6 +24,7 @@ from voxelframe.operators import requests as R
 from voxelframe.session import cut_lineage
 from voxelframe.sources import ingest as I
 from voxelframe.sources import store as S
+from voxelframe.sources.listing import indexed_stack_files
 
 # Pyramid shape per kind: (levels, factor rule, mean pooled from mip 0 directly).
 INPLANE_KINDS = ("raw", "stitched", "blended")
@@ -135,14 +136,14 @@ def info_documents(scales: DataFrame, extra: DataFrame | None = None) -> DataFra
 
 
 def mip0_planes(jobs: DataFrame, files: DataFrame, scales: DataFrame) -> DataFrame:
-    """Planes of every built layer at mip 0, cropped to its extent, as read (not yet mirrored).
+    """Planes of every built layer at mip 0, fitted to its extent, as read (not yet mirrored).
 
     Stacks give one plane per index below the depth; volumes one per page.
     """
     s0 = scales.filter(F.col("mip") == 0)
     stacks = I.planes_to_chunks(I.stack_planes(jobs.filter(F.col("kind").isin(*C.STACK_KINDS)), files))
     vols = I.planes_to_chunks(I.volume_planes(jobs.filter(F.col("kind").isin(*C.VOLUME_KINDS)), files))
-    return ch.crop(stacks.unionByName(vols), s0)
+    return ch.fit_planes(stacks.unionByName(vols), s0)
 
 
 def orient_planes(planes: DataFrame, scales: DataFrame) -> DataFrame:
@@ -156,29 +157,39 @@ def mip0_chunks(planes: DataFrame, scales: DataFrame) -> DataFrame:
     """Stored mip-0 chunks: ingest tiles, x-z strips for y-sliced volumes, or 128x128x64 boxes."""
     s0 = scales.filter(F.col("mip") == 0)
     tiles = ch.cut(planes.join(s0.filter((F.col("chunk_z") == 1)).select("layer_id"), "layer_id", "left_semi"), C.INGEST_CHUNK)
-    strips = ch.regrid(planes.join(s0.filter(F.col("chunk_y") == 1).select("layer_id"), "layer_id", "left_semi"), C.INGEST_CHUNK_Y)
+    strips = ch.regrid(planes.join(s0.filter(F.col("chunk_y") == 1).select("layer_id"), "layer_id", "left_semi"), C.INGEST_CHUNK_Y, s0)
     boxes = ch.regrid(planes.join(s0.filter((F.col("chunk_z") == C.PYRAMID_CHUNK[2]) & (F.col("chunk_y") != 1)).select("layer_id"),
-                                  "layer_id", "left_semi"), C.PYRAMID_CHUNK)
+                                  "layer_id", "left_semi"), C.PYRAMID_CHUNK, s0)
     return tiles.unionByName(strips).unionByName(boxes)
 
 
-def progress_updates(chunks: DataFrame, receipts: DataFrame, scales: DataFrame, planes: DataFrame) -> DataFrame:
-    """Planes every one of whose tiles has a receipt: layer_id, axis, idx, source_path."""
-    s0 = scales.filter(F.col("mip") == 0).select("layer_id", F.col("chunk_y"))
-    named = chunks.join(s0, "layer_id").select(
-        "layer_id",
-        F.when(F.col("chunk_y") == 1, "y").otherwise("z").alias("axis"),
-        F.when(F.col("chunk_y") == 1, F.col("y0")).otherwise(F.col("z0")).alias("idx"),
-        ch.chunk_name_col().alias("chunk_name"),
-    )
+def stored_planes(chunks: DataFrame, planes: DataFrame) -> DataFrame:
+    """The decoded planes that each mip-0 chunk holds: layer_id, x0, y0, z0, chunk_name, axis, idx.
+
+    Strips of y-sliced volumes hold one x-z plane, ingest tiles one plane, boxes up to 64.
+    """
+    boxes = chunks.select("layer_id", "x0", "y0", "z0", "ny", "nz", ch.chunk_name_col().alias("chunk_name"), "axis")
+    along_y = F.col("axis") == "y"
+    first = F.when(along_y, F.col("y0")).otherwise(F.col("z0"))
+    count = F.when(along_y, F.col("ny")).otherwise(F.col("nz"))
+    members = boxes.withColumn("idx", F.explode(F.sequence(first, first + count - 1))).drop("ny", "nz")
+    decoded = planes.select("layer_id", F.col("z0").alias("idx")).distinct()
+    along_z = members.filter(~along_y).join(decoded, ["layer_id", "idx"], "left_semi")
+    return along_z.unionByName(members.filter(along_y))
+
+
+def progress_updates(pending: DataFrame, receipts: DataFrame, reqs: DataFrame, files: DataFrame) -> DataFrame:
+    """Pending planes every one of whose chunks has a receipt: layer_id, axis, idx, source_path."""
     done = receipts.select("layer_id", F.substring_index("name", "/", -1).alias("chunk_name"), F.lit(1).alias("_ok"))
-    per_plane = named.join(done, ["layer_id", "chunk_name"], "left").groupBy("layer_id", "axis", "idx").agg(
+    per_plane = pending.join(done, ["layer_id", "chunk_name"], "left").groupBy("layer_id", "axis", "idx").agg(
         F.count(F.lit(1)).alias("_n"), F.count("_ok").alias("_written")
     )
-    paths = planes.select("layer_id", F.col("z").alias("idx"), "path").distinct()
-    complete = per_plane.filter(F.col("_n") == F.col("_written")).select("layer_id", "axis", "idx")
-    return complete.join(paths, ["layer_id", "idx"], "left").select(
-        "layer_id", "axis", "idx", F.when(F.col("axis") == "z", F.col("path")).alias("source_path")
+    slices = indexed_stack_files(reqs, files).select("layer_id", F.col("z").alias("idx"), F.col("path").alias("_slice"))
+    volumes = R.volume_sources(reqs, files).groupBy("layer_id").agg(F.min("path").alias("_volume"))
+    return (
+        per_plane.filter(F.col("_n") == F.col("_written"))
+        .join(slices, ["layer_id", "idx"], "left").join(volumes, "layer_id", "left")
+        .select("layer_id", "axis", "idx", F.coalesce("_slice", "_volume").alias("source_path"))
     )
 
 
@@ -204,24 +215,22 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
     reqs = reqs.join(built, "layer_id", "left_semi")
     s0 = scales.filter(F.col("mip") == 0)
 
-    # mip 0: decode, crop, orient; keep the plane paths for progress records.
-    index = I.stack_planes(reqs.filter(F.col("kind").isin(*C.STACK_KINDS)), files).select("layer_id", "z", "path")
     # Planes are staged as read, before mirroring and regridding, so a resumed run starts from them.
     planes = store(mip0_planes(reqs, files, scales), "mip0_planes")
     chunks0 = store(mip0_chunks(orient_planes(planes, scales), scales), "mip0")
 
-    # Tiles of planes that already carry a progress mark are not written again.
+    # A chunk is written, whole, if it holds a plane without a progress mark.
     depths = P.request_depths(reqs, files)
-    marked = P.counted_marks(marks, depths).select("layer_id", "axis", "idx")
-    axis_idx = chunks0.join(s0.select("layer_id", "chunk_y"), "layer_id").withColumns({
-        "axis": F.when(F.col("chunk_y") == 1, "y").otherwise("z"),
-        "idx": F.when(F.col("chunk_y") == 1, F.col("y0")).otherwise(F.col("z0")),
-    })
-    todo = axis_idx.join(marked, ["layer_id", "axis", "idx"], "left_anti").select(*ch.CHUNK_COLS)
+    marked = store(P.counted_marks(marks, depths).select("layer_id", "axis", "idx"), "marked")
+    axes = s0.select("layer_id", F.when(F.col("chunk_y") == 1, "y").otherwise("z").alias("axis"))
+    pending = store(
+        stored_planes(chunks0.join(axes, "layer_id"), planes).join(marked, ["layer_id", "axis", "idx"], "left_anti"), "pending"
+    )
+    todo = chunks0.join(pending.select("layer_id", "x0", "y0", "z0").distinct(), ["layer_id", "x0", "y0", "z0"], "left_semi")
     receipts0 = store(S.write_chunks(todo, s0, root), "receipts_mip0")
-    new_progress = progress_updates(todo, receipts0, scales, index)
+    new_progress = progress_updates(pending, receipts0, reqs, files)
     earlier = marked.withColumn("source_path", F.lit(None).cast("string"))
-    progress = store(earlier.unionByName(new_progress.join(marked, ["layer_id", "axis", "idx"], "left_anti")), "progress")
+    progress = store(earlier.unionByName(new_progress), "progress")
 
     # Pyramid levels, each stored and written before the next is made.
     stats = [ch.chunk_stats(chunks0)]
@@ -236,7 +245,7 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
         other = params.join(s0.filter(~F.col("kind").isin(*INPLANE_KINDS)).select("layer_id"), "layer_id", "left_semi")
         # In-plane pyramids pool exact sums, so each level is the mean over its mip-0 cell.
         nxt = ch.pool_level(level.join(exact.select("layer_id"), "layer_id", "left_semi"), exact, exact=True).unionByName(
-            ch.pool_level(level.join(other.select("layer_id"), "layer_id", "left_semi").select(*ch.CHUNK_COLS), other)
+            ch.pool_level(level.join(other.select("layer_id"), "layer_id", "left_semi").select(*ch.GRID_COLS), other)
         )
         nxt = store(nxt, f"mip{mip}")
         store(S.write_chunks(nxt, scales.filter(F.col("mip") == mip), root, compress=True), f"receipts_mip{mip}")

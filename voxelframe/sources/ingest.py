@@ -115,11 +115,13 @@ def flip_y(chunks: DataFrame, heights: DataFrame) -> DataFrame:
             out = []
             for r in pdf.itertuples(index=False):
                 arr = vol.from_bytes(r.data, r.nx, r.ny, r.nz)[:, ::-1, :]
-                out.append((r.layer_id, r.mip, r.x0, r.size_y - (r.y0 + r.ny), r.z0, r.nx, r.ny, r.nz, vol.to_bytes(arr)))
-            yield pd.DataFrame(out, columns=ch.CHUNK_COLS)
+                mask = ch.unpack_mask(r.present, r.nx, r.ny, r.nz)[:, ::-1, :]
+                out.append((r.layer_id, r.mip, r.x0, r.size_y - (r.y0 + r.ny), r.z0, r.nx, r.ny, r.nz,
+                            vol.to_bytes(arr), ch.pack_mask(mask)))
+            yield pd.DataFrame(out, columns=ch.GRID_COLS)
 
-    joined = chunks.select(*ch.CHUNK_COLS).join(heights.select("layer_id", "size_y"), "layer_id")
-    return joined.mapInPandas(run, ch.CHUNK_SCHEMA)
+    joined = chunks.select(*ch.GRID_COLS).join(heights.select("layer_id", "size_y"), "layer_id")
+    return joined.mapInPandas(run, ch.GRID_SCHEMA)
 
 
 def flip_label_planes(jobs: DataFrame, files: DataFrame) -> DataFrame:
