@@ -164,3 +164,11 @@ def test_cascaded_build_equals_brute_force(spark, medium, kind, job, method, fli
     got = {tuple(r) for r in job(spark, medium).collect()}
     assert expected
     assert got == expected
+
+
+def test_progress_names_every_pending_decodable_plane(spark, small):
+    got = {(r.layer_id, r.axis, r.idx): r.source_path for r in jobs.record_plane_progress(spark, small).collect()}
+    pending = {(r.layer_id, r.axis, r.idx) for r in jobs.pending_planes(spark, small).collect()}
+    decoded = {(r.layer_id, "z", r.z) for job in (jobs.decode_slice_planes, jobs.decode_volume_pages)
+               for r in job(spark, small).collect()}
+    assert {key for key, path in got.items() if path} == {p for p in pending if p in decoded or p[1] == "y"}
