@@ -185,6 +185,17 @@ def test_rules_count_words_and_reject_outliers(spark, docs, empty):
     assert judge_quality(empty).count() == 0
 
 
+def test_usual_spread_decides_what_is_an_outlier(spark):
+    def text(i, share):
+        return " ".join(f"word{100 + (i + j * j) % 887}x" + " |" * ((i + j) % 100 < share) for j in range(1, 200))
+
+    # Bars after a third of the words: never seen among plain texts, usual among tables.
+    rows = [(i, text(i, 0), "en", "plain", None) for i in range(1, 80)] + [(i, text(i, 25 + i % 12), "de", "tables", None) for i in range(101, 180)]
+    rows += [(200, text(200, 30), "en", "plain", None), (201, text(200, 30), "de", "tables", None)]
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not kept.pop(200) and kept.pop(201) and sum(kept.values()) >= 150
+
+
 def test_quality_is_learned_from_one_poor_passage(docs, empty):
     good = [" ".join(f"word{(i * j) % 83}" for j in range(200)) for i in range(1, 81)]
     poor = [g + " " + "BUY!! NOW!! " * 40 for g in good]

@@ -3,7 +3,8 @@
 Each text is measured as a whole. What counts as usual differs between languages and sources, so each
 pair of them gets a centre and a covariance of its own, from the half of its documents that lie
 closest together (minimum covariance determinant): outliers, however many and far, don't move the
-measure they are judged by. A document is rejected when its Mahalanobis distance is beyond the cutoff.
+measure they are judged by. A document is rejected when its Mahalanobis distance is beyond the cutoff,
+which follows from the distances of all documents.
 """
 
 from __future__ import annotations
@@ -21,13 +22,20 @@ from voxelframe.llm.text import Words, mix, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
-#: Each measure and the least spread it is given: smaller deviations are no sign of poor text.
-MEASURES = {"word_length": 0.15, "symbols": 0.15, "repeats": 0.15, "capitals": 0.15, "same_lines": 0.2}
+#: Each measure and the spread that is added to the estimated one: about what a single symbol, repeated
+#: run or line makes in a text of a few hundred words. It matters where usual texts have none of them.
+MEASURES = {"word_length": 0.005, "symbols": 0.02, "repeats": 0.05, "capitals": 0.005, "same_lines": 0.1}
 #: The share of a group's documents that its centre and covariance rest on.
 CORE_SHARE = 0.5
 #: Core documents that a group's own estimate must have to weigh as much as its language's.
 BORROWED = 50
 STEPS = 6
+#: The cutoff is at least this: one in a thousand normally distributed documents lies further out.
+LEAST_CUTOFF = 4.5
+#: How far the lower quartile of a normal distribution lies below its median, in standard deviations.
+QUARTILE = 0.6745
+#: Distances below this are all taken for usual ones, however close to the centre.
+LEAST_USUAL = 0.5
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -138,12 +146,24 @@ def outlier_distances(counts: DataFrame, folder: str) -> DataFrame:
         "distance", F.sqrt(_distance(x, F.col("centre"), F.col("inverse")))).drop("centre", "inverse", *names)
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 3.0, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+def distance_cutoff(distances: DataFrame, deviations: float) -> DataFrame:
+    """One row with ``cutoff``: so many standard deviations above the median of the logs of ``distance``.
+
+    Logs of usual distances are near to normally distributed. The deviation is read from their lower
+    half, since poor texts are in the upper one. Equal distances, as copies have, count once.
+    """
+    quartile, median = (F.log(F.greatest(F.percentile_approx("distance", share, 1000), F.lit(LEAST_USUAL))) for share in (0.25, 0.5))
+    cutoff = F.exp(median + (median - quartile) * (deviations / QUARTILE))
+    return distances.select("distance").distinct().agg(F.greatest(cutoff, F.lit(LEAST_CUTOFF)).alias("cutoff"))
+
+
+def judge_quality(docs: DataFrame, deviations: float = 2.33, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """One row per row of ``docs``: doc_id, the counts of ``COUNTS``, base_failed, distance, kept.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words and those with more than
     ``max_repeat_percent`` % of their words in repeated runs. Of the others, those whose ``distance``
-    is at most ``cutoff`` are kept.
+    is at most the cutoff are kept. It lies ``deviations`` above their usual distance; about 1 % of
+    usual texts are beyond 2.33.
 
     ``docs`` has doc_id, text, lang and source; a null lang or source is a group of its own. Null,
     empty and blank texts have counts of 0 and fail. Repeated rows are judged alike. An empty table
@@ -153,8 +173,9 @@ def judge_quality(docs: DataFrame, cutoff: float = 3.0, min_words: int = 50, max
     named = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("language"), F.coalesce("source", F.lit("")).alias("origin"))
     counts = stored(text_counts(named).drop("text"), f"{folder}/counts")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    judged = outlier_distances(counts, folder).withColumn("base_failed", failed)
-    return judged.select("doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"))
+    judged = stored(outlier_distances(counts, folder).withColumn("base_failed", failed), f"{folder}/distances")
+    judged = judged.crossJoin(F.broadcast(distance_cutoff(judged.where("not base_failed"), deviations)))
+    return judged.select("doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.col("distance") <= F.col("cutoff"))).alias("kept"))
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
