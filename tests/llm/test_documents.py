@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from voxelframe.llm.chat_format import canonical_turns, chat_round_trip, format_chat, read_chat
 from voxelframe.llm.line_dedup import PerfectHash, drop_repeated_lines
-from voxelframe.llm.near_duplicates import near_duplicate_groups
+from voxelframe.llm.near_duplicates import distinct_shingles, list_names, near_duplicate_groups
 from voxelframe.llm.outlier_rules import judge_quality
 from voxelframe.llm.packing import pack_documents
 from voxelframe.llm.phrase_index import build_index, contamination, phrase_starts
@@ -82,6 +82,13 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_long_texts_share_a_list_with_their_shortened_copies():
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)).encode() for i in range(300) for n in (1000, 804)]
+    owner, values = distinct_shingles(texts, 5)
+    names = list_names(np.searchsorted(owner, np.arange(len(texts) + 1)), values)
+    assert (names[::2] == names[1::2]).any(axis=1).all()
+
+
 def test_packed_pieces_restore_every_document(docs, empty):
     from tokenizers import Tokenizer
 

@@ -1,9 +1,9 @@
 """Groups near-duplicate documents by sketches of their word shingles.
 
-Every shingle has one hash value. A document retains its 256 smallest values; the first 64 are its
-sketch. Six retained values at a time, picked by 32 fixed rules, name the inverted lists that the document
-is in: those whose sets overlap by 85 % meet in at least one list but for a few in a million, while
-those that share no more than a passage hardly ever meet. Within a list, documents are compared with a
+Every shingle has one hash value. The 64 smallest values of a document are its sketch. Six values at a
+time, picked from all by 40 fixed rules, name the inverted lists that the document is in. A pick agrees
+as often as two sets overlap, so those that overlap by 80 % or more meet in at least one list but for a
+few in a million, while those that share no more than a passage hardly ever meet. Within a list, documents are compared with a
 hub, not with each other: first an estimate from the union of both sketches, then the exact overlap of
 the full shingle sets. Lists whose documents all turn out to be connected are done; the others go another
 round with more hubs, until every pair that could still join two groups has been compared. Documents
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from voxelframe.llm.storage import documents_table, shared_folder, stored
 from voxelframe.llm.text import Words, mix, shingle_hashes, text_slices
 
-RETAINED, SKETCHED = 256, 64
-LISTS, VALUES_PER_LIST = 32, 6
+SKETCHED = 64
+LISTS, VALUES_PER_LIST = 40, 6
 NOTHING = np.uint64(0xFFFFFFFFFFFFFFFF)
-#: How far below the threshold an estimate may lie: four and a half standard errors of 64 values.
-ESTIMATE_MARGIN = 0.2
+#: How far below the threshold an estimate may lie: five standard errors of 64 values at 80 %.
+ESTIMATE_MARGIN = 0.25
 #: Each round compares this many times as many hubs per list as the one before.
 HUB_GROWTH = 8
 
@@ -54,18 +54,16 @@ def sketches(begin: np.ndarray, values: np.ndarray) -> np.ndarray:
 def list_names(begin: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The lists of each text that has values, one row each.
 
-    A rule multiplies the retained values by an odd number, which puts them in another order, and
-    picks the smallest; six picks make a name.
+    A rule multiplies all values by an odd number, which puts them in another order, and picks the
+    smallest; six picks make a name.
     """
-    size = np.minimum(np.diff(begin), RETAINED)
-    start = (np.cumsum(size) - size)[size > 0]
-    retained = values[np.repeat(begin[:-1] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    start = begin[:-1][np.diff(begin) > 0]
     names = np.zeros((len(start), LISTS), dtype=np.uint64)
     for number in range(LISTS if len(start) else 0):
         name = np.full(len(start), number, dtype=np.uint64)
         for pick in range(VALUES_PER_LIST):
             rule = mix(np.array([number * VALUES_PER_LIST + pick + 1], dtype=np.uint64)) | np.uint64(1)
-            name = mix(name * np.uint64(0xD6E8FEB86659FD93) + np.minimum.reduceat(retained * rule, start))
+            name = mix(name * np.uint64(0xD6E8FEB86659FD93) + np.minimum.reduceat(values * rule, start))
         names[:, number] = name
     return names
 
