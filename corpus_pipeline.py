@@ -35,8 +35,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    """One document of each group of near duplicates, which share at least 80 % of their word runs."""
+    return docs.join(near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

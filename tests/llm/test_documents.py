@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voxelframe.llm.chat_format import canonical_turns, chat_round_trip, format_chat, read_chat
 from voxelframe.llm.line_dedup import PerfectHash, drop_repeated_lines
 from voxelframe.llm.near_duplicates import distinct_shingles, list_names, near_duplicate_groups
@@ -76,7 +77,7 @@ def test_near_duplicates_match_all_pairs(docs, empty):
             for b in sets:
                 if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
                     group[a] = group[b] = min(group[a], group[b])
-    found = near_duplicate_groups(docs).collect()
+    found = near_duplicate_groups(docs, percent=85).collect()
     assert len(found) == docs.count()
     assert all(r.component_id == group[r.doc_id] and r.n_shingles == len(sets[r.doc_id]) for r in found if r.doc_id is not None)
     assert near_duplicate_groups(empty).count() == 0
@@ -89,6 +90,13 @@ def test_long_texts_share_a_list_with_their_shortened_copies():
     assert (names[::2] == names[1::2]).any(axis=1).all()
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    text = [f"w{j}" for j in range(404)]
+    rows = [(1, " ".join(text), "en", "a", 1), (2, " ".join(text[:332]), "en", "a", 1), (3, " ".join(text[:200]), "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_packed_pieces_restore_every_document(docs, empty):
     from tokenizers import Tokenizer
 

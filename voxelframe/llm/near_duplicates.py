@@ -159,7 +159,7 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
     A document's set holds its distinct runs of ``size`` words (white-space separated, A-Z
@@ -228,4 +228,4 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 85) ->
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to, at an overlap of 85 %."""
-    return near_duplicate_groups(documents_table(spark, folder))
+    return near_duplicate_groups(documents_table(spark, folder), percent=85)
