@@ -190,6 +190,14 @@ def test_secrets_are_scanned_once_per_content(spark):
     assert {r.path: len(r.spans or []) for r in again.collect()} == {"a": 2, "b": 2, "c": 0, None: 0, "d": 1}
 
 
+def test_logins_in_addresses_may_be_long_or_lack_a_user(spark):
+    # Made-up credentials.
+    texts = [f"see https://bot:{'aB3.' * 100}@host/x", "redis://:hunter@host", "https://host:80/a@b", "http://me@host"]
+    found, _ = scan_versions(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, content string"))
+    spans = {r.path: [(s.start, s.end) for s in r.spans or [] if s.kind == "url_login"] for r in found.collect()}
+    assert spans == {"0": [(4, texts[0].index("@") + 1)], "1": [(0, 16)], "2": [], "3": []}
+
+
 def test_rules_count_words_and_reject_outliers(spark, docs, empty):
     for r in judge_quality(docs).collect():
         assert r.kept is not None and (r.n_words >= 50 or r.base_failed)

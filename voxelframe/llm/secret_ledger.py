@@ -32,7 +32,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
-    Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/@]{1,100}@"),
+    Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]*+:[^\s/@]++@", version=2),
 )
 
 LEDGER_COLUMNS = ("blob", "kind", "version", "spans")
