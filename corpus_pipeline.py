@@ -19,8 +19,8 @@ from voxelframe.llm.quality_attention import score_quality, train_on_documents
 from voxelframe.llm.storage import documents_table, shared_folder, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: Documents below this quality score go. It lies under the middle, so that doubtful ones stay.
-LEAST_QUALITY = 0.3
+#: Documents below this quality score go: the classifier takes them for poor rather than good.
+LEAST_QUALITY = 0.5
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -229,6 +229,14 @@ def test_quality_is_learned_from_one_poor_passage(docs, empty):
     assert set(train([], []).scores([b"", b"a b"])) == {0.5}
 
 
+def test_corpus_drops_what_the_classifier_takes_for_poor(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, "text", "en", "a", i) for i in (29, 40, 49, 50, 90)], "doc_id long, text string, lang string, source string, n_chars long")
+    monkeypatch.setattr(corpus_pipeline, "train_on_documents", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "score_quality", lambda docs, model: docs.withColumn("quality_score", F.col("n_chars") / 100))
+    assert {r.doc_id for r in corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).collect()} == {50, 90}
+
+
 def test_toxicity_is_learned_by_dictionary(docs, empty):
     plain = [" ".join(f"{a}{'aeiou'[(i + j) % 5]}{a}el" for j, a in enumerate("bcdfghjklmnp" * 4)) + f" nr{i}" for i in range(1, 121)]
     toxic = [p + " you grumblewort nincompoop" + p[:40] for p in plain]
