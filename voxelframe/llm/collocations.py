@@ -31,7 +31,7 @@ ROUTE_BYTES = 1 << 24
 #: Below this size, parts are sorted outright.
 SMALL_PART = 1 << 13
 
-ROUTED = "lang string, route int, suffixes binary, words array<struct<word_id: long, word: string, n: long>>"
+ROUTED = "lang string, route int, suffixes array<binary>, words array<struct<word_id: long, word: string, n: long>>"
 PHRASES = "lang string, first long, second long, third long, a long"
 
 
@@ -90,12 +90,17 @@ def frequent_phrases(suffixes: np.ndarray, counts: np.ndarray, least: int) -> tu
     return np.concatenate(phrases), np.concatenate(totals)
 
 
-def _packed(rows: np.ndarray, counts: np.ndarray) -> bytes:
-    return zstandard.compress(np.column_stack([rows, counts.astype(np.uint64)]).T.tobytes(), 1)
+def _packed(rows: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """Suffixes as numbers into a list of their distinct words, the list, and the counts."""
+    words, numbers = np.unique(rows, return_inverse=True)
+    columns = numbers.reshape(rows.shape).T.astype(np.uint16 if len(words) <= 1 << 16 else np.uint32)
+    return [zstandard.compress(values.tobytes(), 3) for values in (words, columns, counts.astype(np.uint32))]
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype=np.uint64).reshape(DEPTH + 1, -1).T
+def _unpacked(words: bytes, columns: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    words, counts = (np.frombuffer(zstandard.decompress(data), dtype=kind) for data, kind in ((words, np.uint64), (counts, np.uint32)))
+    numbers = np.frombuffer(zstandard.decompress(columns), dtype=np.uint16 if len(words) <= 1 << 16 else np.uint32)
+    return words[numbers.reshape(DEPTH, -1).T], counts.astype(np.int64)
 
 
 def routed_suffixes(docs: DataFrame, routes: int) -> DataFrame:
@@ -138,7 +143,7 @@ def routed_suffixes(docs: DataFrame, routes: int) -> DataFrame:
                     yield from passed_on()
         yield from passed_on()
 
-    schema = pa.schema([("lang", pa.string()), ("route", pa.int32()), ("suffixes", pa.binary()),
+    schema = pa.schema([("lang", pa.string()), ("route", pa.int32()), ("suffixes", pa.list_(pa.binary())),
                         ("words", pa.list_(pa.struct([("word_id", pa.int64()), ("word", pa.string()), ("n", pa.int64())])))])
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(route, ROUTED)
 
@@ -147,8 +152,8 @@ def sort_routes(routed: DataFrame, least: int) -> DataFrame:
     """All phrases of two words or more with their counts ``a``, from ``least`` on."""
 
     def sort(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        table = np.concatenate([_unpacked(data) for data in rows.column("suffixes").to_pylist()])
-        phrases, totals = frequent_phrases(table[:, :DEPTH], table[:, DEPTH].astype(np.int64), least)
+        suffixes, counts = zip(*(_unpacked(*data) for data in rows.column("suffixes").to_pylist()))
+        phrases, totals = frequent_phrases(np.concatenate(suffixes), np.concatenate(counts), least)
         return pa.table([pa.array([key[0].as_py()] * len(totals), pa.string()), *(pa.array(p.view(np.int64)) for p in phrases.T.copy()),
                          pa.array(totals)], ["lang", "first", "second", "third", "a"])
 
