@@ -159,12 +159,25 @@ def batch_arrays(docs: DataFrame, routes: int) -> DataFrame:
     return docs.select("doc", "twin", "text").mapInArrow(index, LEVEL)
 
 
-def next_level(level: DataFrame) -> DataFrame:
-    """Merge up to ``FAN_IN`` arrays of a route into one, and say what repeats between them."""
+def differing_ends(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries of a top array begin like others that aren't all known to repeat; and how many begin alike."""
+    begin = np.flatnonzero(np.concatenate(([True], rows["begin"][1:] != rows["begin"][:-1])))[: len(rows)]
+    crowd = np.diff(begin, append=len(rows))
+    unknown = np.add.reduceat(rows["known"] == 0, begin, dtype=np.int64) > 0 if len(rows) else crowd > 0
+    return np.repeat((crowd > 1) & unknown, crowd), np.repeat(crowd, crowd)
+
+
+def next_level(level: DataFrame, top: bool) -> DataFrame:
+    """Merge up to ``FAN_IN`` arrays of a route into one, and say what repeats between them.
+
+    At the ``top``, where nothing is left to merge with, only the ends of passages stay.
+    """
 
     def merge(key: tuple[pa.Scalar, ...], arrays: pa.Table) -> pa.Table:
         rows = [_unpack(data, n) for data, n in zip(*(arrays.column(c).to_pylist() for c in ("entries", "n_entries")))]
         rows, found = merge_scan(np.concatenate(rows))
+        if top:
+            rows = rows[differing_ends(rows)[0]]
         return _level_rows(key[1].as_py(), np.full(len(rows), key[0].as_py(), dtype=np.int32), rows, found)
 
     arrays = level.where("route is not null").select("route", "batch", "entries", "n_entries")
@@ -178,10 +191,7 @@ def passage_ends(level: DataFrame) -> DataFrame:
         for batch in batches:
             for data, n in zip(*(c.to_pylist() for c in batch.columns)):
                 rows = _unpack(data, n)
-                begin = np.flatnonzero(np.concatenate(([True], rows["begin"][1:] != rows["begin"][:-1])))
-                crowd = np.diff(begin, append=n)
-                unknown = np.add.reduceat(rows["known"] == 0, begin, dtype=np.int64) > 0
-                wanted, crowd = np.repeat((crowd > 1) & unknown, crowd), np.repeat(crowd, crowd)
+                wanted, crowd = differing_ends(rows)
                 rows, crowd = rows[wanted], crowd[wanted]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows["begin"].view(np.int64) if len(rows) else [], pa.int64()), pa.array(crowd, pa.int64()),
@@ -205,6 +215,18 @@ def window_prints(text: bytes, first: np.ndarray, n: np.ndarray) -> list[bytes]:
     return prints
 
 
+def zipped(docs: DataFrame) -> DataFrame:
+    """``docs`` with compressed bytes in place of ``text``, its last column, as a join with many rows shuffles all texts."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zstandard.compress(text or b"", 3) for text in batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.binary())], docs_columns)
+
+    docs_columns = docs.columns
+    return docs.mapInArrow(compress, docs.withColumn("text", F.lit(b"")).schema)
+
+
 def repeated_windows(docs: DataFrame, ends: DataFrame, routes: int, crowd: int) -> DataFrame:
     """Ranges of bytes covered by repeated windows at the ends of passages.
 
@@ -216,7 +238,7 @@ def repeated_windows(docs: DataFrame, ends: DataFrame, routes: int, crowd: int)
         for batch in batches:
             for doc, twin, text, rows in zip(*(c.to_pylist() for c in batch.columns)):
                 first, n = (np.array([row[name] for row in rows], dtype=np.int64) for name in ("first", "n"))
-                prints = window_prints(text.encode(), first, n)
+                prints = window_prints(zstandard.decompress(text), first, n)
                 yield pa.RecordBatch.from_pylist([row | {"doc": doc, "twin": twin, "prints": p} for row, p in zip(rows, prints)], schema)
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -251,7 +273,7 @@ def repeated_windows(docs: DataFrame, ends: DataFrame, routes: int, crowd: int)
                         ("known", pa.int32()), ("route", pa.int32()), ("prints", pa.binary())])
     route = F.when(F.col("crowd") <= crowd, F.pmod(F.xxhash64("begin"), F.lit(routes)).cast("int"))
     wanted = ends.groupBy("doc", "twin").agg(F.collect_list(F.struct("begin", "first", "n", "known", route.alias("route"))).alias("ends"))
-    described = docs.join(wanted, ["doc", "twin"]).select("doc", "twin", "text", "ends").mapInArrow(
+    described = zipped(docs).join(wanted, ["doc", "twin"]).select("doc", "twin", "text", "ends").mapInArrow(
         describe, "doc long, twin int, begin long, first int, n int, known int, route int, prints binary")
     found = described.where("route is not null").groupBy("route").applyInArrow(compare, MARKS)
     if ends.where(F.col("crowd") > crowd).isEmpty():
@@ -286,7 +308,7 @@ def drop_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         # Batches are numbered by task and place; ranks would need one more pass, so they are spread by hash.
         batches, step = -(-batches // FAN_IN), step + 1
         level = level.withColumn("batch", F.pmod(F.xxhash64("batch"), F.lit(batches)))
-        level = stored(next_level(level), f"{folder}/level-{step}")
+        level = stored(next_level(level, batches == 1), f"{folder}/level-{step}")
         marks = marks.unionByName(level.where("doc is not null").select("doc", "twin", "first", "last"))
     ends = stored(passage_ends(level), f"{folder}/ends")
     marks = marks.unionByName(repeated_windows(texts, ends, max(32, ends.count() // ENDS_PER_ROUTE), crowd))
@@ -296,7 +318,7 @@ def drop_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         for batch in batches:
             kept, removed, spans = [], [], []
             for text, ranges in zip(*(c.to_pylist() for c in batch.columns[-2:])):
-                data, parts, end, count = (text or "").encode(), [], 0, 0
+                data, parts, end, count = zstandard.decompress(text), [], 0, 0
                 for r in ranges or ():
                     if r["first"] > end or not count:
                         parts.append(data[end : r["first"]])
@@ -314,7 +336,7 @@ def drop_repeated_text(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     names = [*others, "n_bytes", "n_removed", "n_spans", "kept"]
     zero = F.lit(0).cast("long")
     schema = docs.select(*others, zero.alias("n_bytes"), zero.alias("n_removed"), zero.alias("n_spans"), F.lit(b"").alias("kept")).schema
-    named = docs.select(F.struct(*others).alias("row"), *key, "text").join(marks, ["doc", "twin"], "left")
+    named = zipped(docs.select(F.struct(*others).alias("row"), *key, "text")).join(marks, ["doc", "twin"], "left")
     return named.select(*(F.col(f"row.`{c}`").alias(c) for c in others), "text", "marks").mapInArrow(cut, schema)
 
 
