@@ -3,20 +3,24 @@
 Every shingle has one hash value. The 64 smallest values of a document are its sketch. Six values at a
 time, picked from all by 40 fixed rules, name the inverted lists that the document is in. A pick agrees
 as often as two sets overlap, so those that overlap by 80 % or more meet in at least one list but for a
-few in a million, while those that share no more than a passage hardly ever meet. Within a list, documents are compared with a
-hub, not with each other: first an estimate from the union of both sketches, then the exact overlap of
-the full shingle sets. Lists whose documents all turn out to be connected are done; the others go another
-round with more hubs, until every pair that could still join two groups has been compared. Documents
-with equal sets are one node throughout.
+few in a million, while those that share no more than a passage hardly ever meet. Within a list, documents
+are compared with a hub, not with each other: first an estimate from the union of both sketches, then the
+exact overlap of the full shingle sets.
+
+Members of a list that the hub doesn't connect are described by what they lack and add compared with it. Two
+of them can only be linked if they share a good part of these differences, so each one enters new, finer
+lists named by some of its own, and a hub of each list is compared in turn. This goes on until every pair
+that could still join two groups has met. Documents with equal sets are one node throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxelframe.llm.storage import documents_table, shared_folder, stored
@@ -27,8 +31,6 @@ LISTS, VALUES_PER_LIST = 40, 6
 NOTHING = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: How far below the threshold an estimate may lie: five standard errors of 64 values at 80 %.
 ESTIMATE_MARGIN = 0.25
-#: Each round compares this many times as many hubs per list as the one before.
-HUB_GROWTH = 8
 
 
 def distinct_shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +144,7 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
-    for step in range(1_000):
+    for step in count():
         edges = stored(edges, f"{folder}/edges-{step}")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if state == before or not state[0]:
@@ -159,6 +161,64 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (hub, node) with the size of the hub's set, what the node lacks of it (``gone``) and what it adds."""
+    for side in ("hub", "node"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs.select("hub", "node", F.size("set_hub").alias("size"), F.array_except("set_hub", "set_node").alias("gone"),
+                        F.array_except("set_node", "set_hub").alias("added"))
+
+
+def rebased(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``differences`` of pairs (base, hub, node), from what is known of both compared with their base."""
+    of_hub = known.select(F.col("hub").alias("base"), F.col("node").alias("hub"), "size", F.col("gone").alias("hub_gone"),
+                          F.col("added").alias("hub_added"))
+    of_node = known.select(F.col("hub").alias("base"), "node", "gone", "added")
+    return pairs.join(of_hub, ["base", "hub"]).join(of_node, ["base", "node"]).select(
+        "hub", "node", (F.col("size") - F.size("hub_gone") + F.size("hub_added")).alias("size"),
+        F.concat(F.array_except("gone", "hub_gone"), F.array_except("hub_added", "added")).alias("gone"),
+        F.concat(F.array_except("hub_gone", "gone"), F.array_except("added", "hub_added")).alias("added"),
+    ).dropDuplicates(["hub", "node"])
+
+
+def next_pairs(known: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (base, hub, node) to compare next, from ``differences`` to the last hubs and groups (node, component).
+
+    Let n be the size of a hub's set, and 100 gone + percent added a node's weight. The hub is linked with
+    nodes of weight (100 - percent) n at most, and two nodes are linked if their weights add up to no more than
+    that and (100 + percent) times the number of differences they share. All differences of a hub are put in one
+    order, the rarest first. Where two nodes share their first difference, each can share no more than what
+    follows it; the weight that this leaves for the partner is the ``reach`` of the node there. Only
+    nodes within each other's reach go on, which are few unless they are copies of one another.
+    """
+    weight = 100 * F.size("gone") + percent * F.size("added")
+    limit = (100 - percent) * F.col("size")
+    nodes = known.join(groups, "node", "left").select(
+        F.col("hub").alias("base"), "node", F.coalesce("component", "node").alias("component"), weight.alias("weight"), limit.alias("limit"),
+        F.concat("added", "gone").alias("differences"))
+    open_bases = nodes.groupBy("base").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = nodes.join(open_bases.select("base"), "base").withColumn("linked", F.col("weight") <= F.col("limit"))
+    entries = nodes.withColumn("difference", F.explode("differences")).drop("differences", "limit")
+    common = entries.groupBy("base", "difference").agg(F.count("*").alias("members")).where("members > 1")
+    # What only one node has is shared with none, so it stands before all others and needs no place.
+    entries = entries.join(common, ["base", "difference"])
+    order = Window.partitionBy("base", "node").orderBy(F.desc("members"), "difference")
+    entries = entries.withColumn("follow", F.row_number().over(order)).join(nodes.select("base", "node", "limit"), ["base", "node"])
+    entries = entries.withColumn("reach", (100 + percent) * F.col("follow") - F.col("weight") + F.col("limit"))
+    # Nodes linked with the hub are in one group, so their partners are others, which weigh more than the limit.
+    entries, name = entries.where(F.col("reach") >= F.when(F.col("linked"), F.col("limit") + 1).otherwise(percent)), ["base", "difference"]
+    lists = entries.groupBy(name).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        *(f(F.when(who, F.col(c))).alias(f"{f.__name__}_{c}_{label}") for f, c in ((F.min, "weight"), (F.max, "reach"))
+          for who, label in ((F.lit(True), "any"), (~F.col("linked"), "apart")))).where("low < high").drop("low", "high")
+    entries = entries.join(lists, name).where(
+        "weight <= if(linked, max_reach_apart, max_reach_any) and reach >= if(linked, min_weight_apart, min_weight_any)")
+    entries = entries.select(*name, "node", "component", "weight")
+    lists = entries.groupBy(name).agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min(F.struct("weight", "node")).alias("lightest")).where("low < high")
+    return entries.join(lists.select(*name, F.col("lightest.node").alias("hub")), name).where("node != hub").select("base", "hub", "node").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -183,44 +243,47 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     entries = stored(entries.join(lists, "list"), f"{folder}/entries-0")
     # A hub should be the text the others derive from: the one whose lists have most members.
     fame = entries.groupBy("node").agg(F.sum("members").alias("fame"))
-    entries = stored(entries.drop("members").join(fame, "node").withColumn("component", F.col("node")), f"{folder}/entries")
+    entries = stored(entries.drop("members").join(fame, "node"), f"{folder}/entries")
     compared = stored(first.join(fame, "node", "left_semi").select("node", "sketch"), f"{folder}/sketches")
     wanted = compared.select(F.col("node").alias("doc_id"))
     sets = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
     sets = stored(full_sets(sets, size).dropDuplicates(["doc_id"]), f"{folder}/shingles")
 
-    links, hubs, step = None, 1, 0
-    while True:
-        open_lists = entries.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        entries = stored(entries.join(open_lists.where("low < high").select("list"), "list"), f"{folder}/open-{step}")
-        if entries.isEmpty():
+    best = entries.groupBy("list").agg(F.max(F.struct("fame", -F.col("node"), "node")).alias("hub"))
+    entries = entries.join(best, "list")
+    # Lists that hang together should have one hub, so each takes the best that its own hub meets in any list.
+    better = stored(entries.groupBy("node").agg(F.max("hub").alias("better")), f"{folder}/better")
+    for _ in range(2):
+        better = better.join(better.select(F.col("node").alias("via"), F.col("better").alias("next")), F.col("better.node") == F.col("via")).select(
+            "node", F.col("next").alias("better"))
+    led = entries.select("list", "node", F.col("hub.node").alias("first")).join(better.withColumnRenamed("node", "first"), "first")
+    entries = stored(led.select("list", "node", F.col("better.node").alias("hub")), f"{folder}/hubs")
+    pairs = entries.where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(compared.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = stored(likely_pairs(pairs, percent / 100 - ESTIMATE_MARGIN), f"{folder}/likely")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    shared, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    links = stored(pairs.where(100 * shared >= percent * (total - shared)).select("a", "b"), f"{folder}/links")
+    groups = stored(connected(links, f"{folder}/connected"), f"{folder}/groups")
+
+    placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unsettled = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    pairs = entries.join(unsettled.select("list"), "list").where("node != hub").select("hub", "node").distinct()
+    known = stored(differences(pairs, sets), f"{folder}/differences")
+    for step in count():
+        pairs = stored(next_pairs(known, groups, percent), f"{folder}/pairs-{step}")
+        if pairs.isEmpty():
             break
-        best = entries.groupBy("list", F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("lot")).agg(
-            F.max(F.struct("fame", -F.col("node"), "node", "component")).alias("hub"))
-        best = stored(best.select("list", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component")),
-                      f"{folder}/hubs-{step}")
-        pairs = (entries.join(best, "list").where("component != hub_component")
-                 .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
-        for side in ("a", "b"):
-            pairs = pairs.join(compared.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-        pairs = stored(likely_pairs(pairs, percent / 100 - ESTIMATE_MARGIN), f"{folder}/likely-{step}")
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        shared, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-        found = stored(pairs.where(100 * shared >= percent * (total - shared)).select("a", "b"), f"{folder}/links-{step}")
-
-        links = found if links is None else links.unionByName(found)
-        groups = stored(connected(links, f"{folder}/round-{step}"), f"{folder}/groups-{step}")
-        led = best.select("list", F.col("hub").alias("node"))
-        entries = (entries.drop("component").join(led, ["list", "node"], "left_anti")
-                   .join(groups, "node", "left").select("list", "node", "fame", F.coalesce("component", "node").alias("component")))
-        hubs, step = hubs * HUB_GROWTH, step + 1
+        known = stored(rebased(pairs, known), f"{folder}/differences-{step}")
+        near = known.where(100 * F.size("gone") + percent * F.size("added") <= (100 - percent) * F.col("size"))
+        links = links.unionByName(near.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")))
+        groups = stored(connected(links, f"{folder}/connected-{step}"), f"{folder}/groups-{step}")
 
     out = described.join(nodes, ["name_a", "name_b"], "left")
-    group = F.col("node")
-    if links is not None:
-        out, group = out.join(groups, "node", "left"), F.coalesce("component", "node")
-    component = F.when(F.col("n_shingles") > 0, group).otherwise(F.col("doc_id"))
+    out = out.join(groups, "node", "left")
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
