@@ -2,6 +2,9 @@
 
 Each stage gets the documents that its predecessor kept, as stored, and returns documents again; the
 last returns the pieces of sequences. ``run`` applies them all.
+
+Null texts count as empty ones, and null ids, languages and sources are passed on. Repeated rows go through
+every stage, but one of them is left by the third. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,8 +38,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, which share at least 80 % of their word runs."""
-    return docs.join(near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group of near duplicates, which share at least 80 % of their word runs.
+
+    Rows are told apart by number, not by ``doc_id``: of identical rows one stays, and a text whose id is
+    also given to a duplicate is kept.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), f"{shared_folder(spark, 'numbered')}/rows")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), percent=80)
+    return rows.join(groups.where("not kept").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
