@@ -26,12 +26,13 @@ DEPTH = 3
 NO_WORD = np.uint64(0)
 #: Suffixes that a task sorts and counts before it passes them on.
 GATHERED = 1 << 21
+#: Words whose counts a task keeps before it passes them on.
+KNOWN_WORDS = 500_000
 #: Text that one route should cover; its suffixes are sorted in memory.
 ROUTE_BYTES = 1 << 24
 #: Below this size, parts are sorted outright.
 SMALL_PART = 1 << 13
 
-ROUTED = "lang string, route int, suffixes array<binary>, words array<struct<word_id: long, word: string, n: long>>"
 PHRASES = "lang string, first long, second long, third long, a long"
 
 
@@ -103,49 +104,71 @@ def _unpacked(words: bytes, columns: bytes, counts: bytes) -> tuple[np.ndarray,
     return words[numbers.reshape(DEPTH, -1).T], counts.astype(np.int64)
 
 
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, Words, np.ndarray]]:
+    """Suffixes of batches (lang, text) per slice and language, with the slice's words and the numbers of theirs."""
+    for batch in batches:
+        for part, texts in text_slices(batch):
+            langs = np.array(part.column(0).to_pylist(), dtype=object)
+            suffixes, words, text = suffixes_of(texts)
+            for lang in dict.fromkeys(langs):
+                of_lang = np.flatnonzero((langs == lang)[text])
+                yield lang, suffixes[of_lang], words, of_lang
+
+
 def routed_suffixes(docs: DataFrame, routes: int) -> DataFrame:
-    """Counted suffixes per language and route, and the words with their counts (in rows without a route)."""
+    """Counted suffixes per language and route."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
-        known: dict[str, dict[int, list]] = {}
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            for lang in waiting:
-                rows = np.concatenate(waiting[lang])
+            for lang, parts in waiting.items():
+                rows = np.concatenate(parts)
                 rows, counts = counted(rows, np.ones(len(rows), dtype=np.int64))
                 way = (mix(rows[:, 0] * np.uint64(0xD6E8FEB86659FD93) + rows[:, 1]) % np.uint64(routes)).astype(np.int32)
                 order = np.argsort(way, kind="stable")
                 ways, begin = np.unique(way[order], return_index=True)
-                blobs = [_packed(rows[part], counts[part]) for part in np.split(order, begin[1:])]
-                words = [{"word_id": k, "word": w, "n": n} for k, (w, n) in known[lang].items()]
-                yield pa.RecordBatch.from_pylist(
-                    [{"lang": lang, "route": int(w), "suffixes": b} for w, b in zip(ways, blobs)] + [{"lang": lang, "words": words}], schema)
+                blobs = [_packed(rows[part], counts[part]) for part in np.split(order, begin[1:])] if len(rows) else []
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(ways), pa.string()), pa.array(ways), pa.array(blobs, pa.list_(pa.binary()))],
+                                                 ["lang", "route", "suffixes"])
             waiting.clear()
-            known.clear()
 
-        for batch in batches:
-            for part, texts in text_slices(batch):
-                langs = np.array(part.column(0).to_pylist(), dtype=object)
-                suffixes, words, text = suffixes_of(texts)
-                data = words.data.tobytes()
-                for lang in dict.fromkeys(langs):
-                    of_lang = np.flatnonzero((langs == lang)[text])
-                    waiting.setdefault(lang, []).append(suffixes[of_lang])
-                    memory = known.setdefault(lang, {})
-                    ids, first, n = np.unique(suffixes[of_lang, 0], return_index=True, return_counts=True)
-                    for word_id, k, count in zip(ids.view(np.int64).tolist(), of_lang[first].tolist(), n.tolist()):
-                        if word_id in memory:
-                            memory[word_id][1] += count
-                        else:
-                            memory[word_id] = [data[words.starts[k] : words.ends[k]].decode(), count]
-                if sum(len(rows) for parts in waiting.values() for rows in parts) >= GATHERED:
-                    yield from passed_on()
+        for lang, suffixes, _, _ in by_language(batches):
+            waiting.setdefault(lang, []).append(suffixes)
+            if sum(len(rows) for parts in waiting.values() for rows in parts) >= GATHERED:
+                yield from passed_on()
         yield from passed_on()
 
-    schema = pa.schema([("lang", pa.string()), ("route", pa.int32()), ("suffixes", pa.list_(pa.binary())),
-                        ("words", pa.list_(pa.struct([("word_id", pa.int64()), ("word", pa.string()), ("n", pa.int64())])))])
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(route, ROUTED)
+    return docs.mapInArrow(route, "lang string, route int, suffixes array<binary>")
+
+
+def counted_words(docs: DataFrame) -> DataFrame:
+    """Every word of each language with its hash and how often it occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[tuple[str, int], list] = {}
+
+        def passed_on() -> pa.RecordBatch:
+            langs, ids = zip(*known) if known else ((), ())
+            words, n = zip(*known.values()) if known else ((), ())
+            known.clear()
+            return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(ids, pa.int64()), pa.array(words, pa.string()),
+                                               pa.array(n, pa.int64())], ["lang", "word_id", "word", "f"])
+
+        for lang, suffixes, words, numbers in by_language(batches):
+            ids, first, n = np.unique(suffixes[:, 0], return_index=True, return_counts=True)
+            data = words.data.tobytes()
+            for word_id, k, times in zip(ids.view(np.int64).tolist(), numbers[first].tolist(), n.tolist()):
+                if (lang, word_id) in known:
+                    known[lang, word_id][1] += times
+                else:
+                    known[lang, word_id] = [data[words.starts[k] : words.ends[k]].decode(), times]
+            if len(known) >= KNOWN_WORDS:
+                yield passed_on()
+        yield passed_on()
+
+    words = docs.mapInArrow(count, "lang string, word_id long, word string, f long")
+    return words.groupBy("lang", "word_id").agg(F.min("word").alias("word"), F.sum("f").alias("f"))
 
 
 def sort_routes(routed: DataFrame, least: int) -> DataFrame:
@@ -157,7 +180,7 @@ def sort_routes(routed: DataFrame, least: int) -> DataFrame:
         return pa.table([pa.array([key[0].as_py()] * len(totals), pa.string()), *(pa.array(p.view(np.int64)) for p in phrases.T.copy()),
                          pa.array(totals)], ["lang", "first", "second", "third", "a"])
 
-    return routed.where("route is not null").select("lang", "route", "suffixes").groupBy("lang", "route").applyInArrow(sort, PHRASES)
+    return routed.groupBy("lang", "route").applyInArrow(sort, PHRASES)
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -181,10 +204,9 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, percent: int
     """
     folder = shared_folder(docs.sparkSession, "collocations")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    routed = stored(routed_suffixes(docs, max(16, size // ROUTE_BYTES)), f"{folder}/routed")
-    phrases = stored(sort_routes(routed, least), f"{folder}/phrases")
-    words = routed.where("route is null").select("lang", F.explode("words").alias("w")).select("lang", "w.*")
-    words = stored(words.groupBy("lang", "word_id").agg(F.min("word").alias("word"), F.sum("n").alias("f")), f"{folder}/words")
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    phrases = stored(sort_routes(routed_suffixes(texts, max(16, size // ROUTE_BYTES)), least), f"{folder}/phrases")
+    words = stored(counted_words(texts), f"{folder}/words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
 
     common = words.where(F.col("f") >= least)
