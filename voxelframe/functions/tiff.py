@@ -3,8 +3,8 @@
 This is the per-row helper that Spark tasks call on a file's bytes. It reads
 only what light-sheet stacks use: one sample per pixel, unsigned 16-bit,
 signed 32-bit or 32-bit float samples, either byte order, uncompressed or
-deflate-compressed strips, one or many pages. Anything else is rejected with
-a reason instead of being guessed at.
+deflate-compressed strips or tiles, one or many pages. Anything else is rejected
+with a reason instead of being guessed at.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ _TAG_STRIP_OFFSETS = 273
 _TAG_SAMPLES_PER_PIXEL = 277
 _TAG_STRIP_BYTE_COUNTS = 279
 _TAG_PREDICTOR = 317
+_TAG_TILE_WIDTH = 322
+_TAG_TILE_HEIGHT = 323
+_TAG_TILE_OFFSETS = 324
+_TAG_TILE_BYTE_COUNTS = 325
 _TAG_SAMPLE_FORMAT = 339
 
 # TIFF field type -> (struct code, byte size)
@@ -53,7 +57,8 @@ class Page:
     height: int
     dtype: np.dtype
     compression: int
-    strips: tuple[tuple[int, int], ...]  # (offset, byte count)
+    strips: tuple[tuple[int, int], ...]  # (offset, byte count) of strips or tiles
+    tile: tuple[int, int] | None = None  # (width, height) when the page is tiled
 
 
 def _read_entry(buf: bytes, pos: int, endian: str) -> tuple[int, list[int]]:
@@ -92,7 +97,7 @@ def read_pages(buf: bytes) -> tuple[str, list[Page]]:
     if len(buf) < 8:
         raise TiffError(TRUNCATED, "header")
     (offset,) = struct.unpack_from(endian + "I", buf, 4)
-    pages: list[Page] = []
+    directories: list[dict[int, list[int]]] = []
     seen: set[int] = set()
     while offset:
         if offset in seen:
@@ -108,11 +113,23 @@ def read_pages(buf: bytes) -> tuple[str, list[Page]]:
         for i in range(n_entries):
             tag, values = _read_entry(buf, offset + 2 + 12 * i, endian)
             tags[tag] = values
-        pages.append(_page_from_tags(tags, endian, len(buf)))
+        directories.append(tags)
         (offset,) = struct.unpack_from(endian + "I", buf, end)
-    if not pages:
+    if not directories:
         raise TiffError(TRUNCATED, "no image directory")
-    return endian, pages
+    # A cut file is reported as such, whatever the layout of any page.
+    for tags in directories:
+        offsets, counts = _data_ranges(tags)
+        if any(off + cnt > len(buf) for off, cnt in zip(offsets, counts)):
+            raise TiffError(TRUNCATED, "strip beyond end of file")
+    return endian, [_page_from_tags(tags, endian) for tags in directories]
+
+
+def _data_ranges(tags: dict[int, list[int]]) -> tuple[list[int], list[int]]:
+    """Offsets and byte counts of a page's tiles or strips."""
+    tiled = _TAG_TILE_OFFSETS in tags
+    return (tags.get(_TAG_TILE_OFFSETS if tiled else _TAG_STRIP_OFFSETS, []),
+            tags.get(_TAG_TILE_BYTE_COUNTS if tiled else _TAG_STRIP_BYTE_COUNTS, []))
 
 
 def _first(tags: dict[int, list[int]], tag: int, default: int | None = None) -> int:
@@ -124,11 +141,8 @@ def _first(tags: dict[int, list[int]], tag: int, default: int | None = None) ->
     return values[0]
 
 
-def _page_from_tags(tags: dict[int, list[int]], endian: str, size: int) -> Page:
-    offsets, counts = tags.get(_TAG_STRIP_OFFSETS), tags.get(_TAG_STRIP_BYTE_COUNTS)
-    # A cut file is reported as such, whatever its layout.
-    if any(off + cnt > size for off, cnt in zip(offsets or (), counts or ())):
-        raise TiffError(TRUNCATED, "strip beyond end of file")
+def _page_from_tags(tags: dict[int, list[int]], endian: str) -> Page:
+    offsets, counts = _data_ranges(tags)
     width = _first(tags, _TAG_WIDTH)
     height = _first(tags, _TAG_HEIGHT)
     if _first(tags, _TAG_SAMPLES_PER_PIXEL, 1) != 1:
@@ -144,7 +158,19 @@ def _page_from_tags(tags: dict[int, list[int]], endian: str, size: int) -> Page:
         raise TiffError(UNSUPPORTED, "predictor")
     if not offsets or not counts or len(offsets) != len(counts):
         raise TiffError(UNSUPPORTED, "strip tags")
-    return Page(width, height, dtype, compression, tuple(zip(offsets, counts)))
+    tile = (_first(tags, _TAG_TILE_WIDTH), _first(tags, _TAG_TILE_HEIGHT)) if _TAG_TILE_OFFSETS in tags else None
+    return Page(width, height, dtype, compression, tuple(zip(offsets, counts)), tile)
+
+
+def _untiled(parts: list[bytes], page: Page) -> np.ndarray:
+    """Tiles put side by side, without the padding at the right and lower edge."""
+    nx, ny = page.tile
+    across, down = -(-page.width // nx), -(-page.height // ny)
+    size = nx * ny * page.dtype.itemsize
+    if len(parts) < across * down or any(len(part) < size for part in parts):
+        raise TiffError(TRUNCATED, "tile data shorter than the image")
+    tiles = np.frombuffer(b"".join(part[:size] for part in parts[: across * down]), dtype=page.dtype)
+    return tiles.reshape(down, across, ny, nx).swapaxes(1, 2).reshape(down * ny, across * nx)[: page.height, : page.width]
 
 
 def decode_page(buf: bytes, page: Page) -> np.ndarray:
@@ -158,6 +184,8 @@ def decode_page(buf: bytes, page: Page) -> np.ndarray:
             except zlib.error as exc:
                 raise TiffError(TRUNCATED, f"deflate stream: {exc}") from exc
         parts.append(raw)
+    if page.tile:
+        return _untiled(parts, page).astype(page.dtype.newbyteorder("="))
     data = b"".join(parts)
     need = page.width * page.height * page.dtype.itemsize
     if len(data) < need:

@@ -2,7 +2,7 @@
 
 Every build is the same chain, parameterised per kind by the ``layer_scales`` table:
 
-    decode planes -> fit to the extent (and flip) -> mip-0 chunks -> write tiles of unfinished planes
+    decode planes -> fit to the extent (and flip) -> mip-0 chunks -> write them
     -> record progress -> pool each level from the one before, storing it first -> publish info
 
 The per-layer scale table (one row per layer and mip) drives both the pooling parameters and
@@ -11,6 +11,8 @@ the published metadata, so they cannot disagree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,12 @@ def layer_scales(jobs: DataFrame, files: DataFrame) -> DataFrame:
         *[F.col(f"res_{a}").cast("bigint").alias(f"res_{a}") for a in "xyz"],
         *[c.alias(f"chunk_{a}") for c, a in zip(chunk0, "xyz")],
     )
+    return with_levels(mip0)
+
+
+def with_levels(mip0: DataFrame) -> DataFrame:
+    """``layer_scales`` of layers whose mip-0 rows are given, each level by the rule of its kind."""
+    kind = F.col("kind")
     mip0 = cut_lineage(mip0)
     adaptive = PY.adaptive_factors(mip0.filter(kind.isin(*ADAPTIVE_KINDS)).select("layer_id", "size_x", "size_y", "size_z"))
     levels = [mip0]
@@ -193,6 +201,38 @@ def progress_updates(pending: DataFrame, receipts: DataFrame, reqs: DataFrame, f
     )
 
 
+def store_levels(chunks0: DataFrame, scales: DataFrame, root: str, store) -> list[DataFrame]:
+    """Pool mip 0 to all levels of ``scales``, each stored and written before the next; statistics per level, mip 0 first."""
+    s0 = scales.filter(F.col("mip") == 0)
+    stats = [ch.chunk_stats(chunks0)]
+    level = chunks0
+    for mip in range(1, (scales.agg(F.max("mip")).first()[0] or 0) + 1):
+        params = scales.filter(F.col("mip") == mip).select(
+            "layer_id", "method", "fx", "fy", "fz",
+            *[F.col(f"chunk_{a}").alias(f"c{a}") for a in "xyz"], *[F.col(f"size_{a}").alias(f"s{a}") for a in "xyz"],
+        )
+        exact = params.join(s0.filter(F.col("kind").isin(*INPLANE_KINDS)).select("layer_id"), "layer_id", "left_semi")
+        other = params.join(s0.filter(~F.col("kind").isin(*INPLANE_KINDS)).select("layer_id"), "layer_id", "left_semi")
+        # In-plane pyramids pool exact sums, so each level is the mean over its mip-0 cell.
+        nxt = ch.pool_level(level.join(exact.select("layer_id"), "layer_id", "left_semi"), exact, exact=True).unionByName(
+            ch.pool_level(level.join(other.select("layer_id"), "layer_id", "left_semi").select(*ch.GRID_COLS), other)
+        )
+        nxt = store(nxt, f"mip{mip}")
+        store(S.write_chunks(nxt, scales.filter(F.col("mip") == mip), root, compress=True), f"receipts_mip{mip}")
+        stats.append(ch.chunk_stats(nxt))
+        level = nxt
+    return stats
+
+
+def store_layers(planes: DataFrame, scales: DataFrame, root: str, store) -> DataFrame:
+    """Write whole layers from their fitted and oriented planes, metadata last; chunk statistics of all levels."""
+    chunks0 = store(mip0_chunks(planes, scales), "mip0")
+    store(S.write_chunks(chunks0, scales.filter(F.col("mip") == 0), root), "receipts_mip0")
+    stats = store_levels(chunks0, scales, root, store)
+    S.write_documents(info_documents(scales), root).count()
+    return ch.summary(reduce(DataFrame.unionByName, stats))
+
+
 class BuildResult:
     """What one build run produced: chunk statistics, receipts, progress and published documents."""
 
@@ -219,39 +259,19 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
     planes = store(mip0_planes(reqs, files, scales), "mip0_planes")
     chunks0 = store(mip0_chunks(orient_planes(planes, scales), scales), "mip0")
 
-    # A chunk is written, whole, if it holds a plane without a progress mark.
+    # The folder is new, so every chunk is written; marks of earlier runs only tell which planes are news.
     depths = P.request_depths(reqs, files)
     marked = store(P.counted_marks(marks, depths).select("layer_id", "axis", "idx"), "marked")
     axes = s0.select("layer_id", F.when(F.col("chunk_y") == 1, "y").otherwise("z").alias("axis"))
     pending = store(
         stored_planes(chunks0.join(axes, "layer_id"), planes).join(marked, ["layer_id", "axis", "idx"], "left_anti"), "pending"
     )
-    todo = chunks0.join(pending.select("layer_id", "x0", "y0", "z0").distinct(), ["layer_id", "x0", "y0", "z0"], "left_semi")
-    receipts0 = store(S.write_chunks(todo, s0, root), "receipts_mip0")
+    receipts0 = store(S.write_chunks(chunks0, s0, root), "receipts_mip0")
     new_progress = progress_updates(pending, receipts0, reqs, files)
     earlier = marked.withColumn("source_path", F.lit(None).cast("string"))
     progress = store(earlier.unionByName(new_progress), "progress")
 
-    # Pyramid levels, each stored and written before the next is made.
-    stats = [ch.chunk_stats(chunks0)]
-    level = chunks0
-    max_mip = 0 if ingest_only else (scales.agg(F.max("mip")).first()[0] or 0)
-    for mip in range(1, max_mip + 1):
-        params = scales.filter(F.col("mip") == mip).select(
-            "layer_id", "method", "fx", "fy", "fz",
-            *[F.col(f"chunk_{a}").alias(f"c{a}") for a in "xyz"], *[F.col(f"size_{a}").alias(f"s{a}") for a in "xyz"],
-        )
-        exact = params.join(s0.filter(F.col("kind").isin(*INPLANE_KINDS)).select("layer_id"), "layer_id", "left_semi")
-        other = params.join(s0.filter(~F.col("kind").isin(*INPLANE_KINDS)).select("layer_id"), "layer_id", "left_semi")
-        # In-plane pyramids pool exact sums, so each level is the mean over its mip-0 cell.
-        nxt = ch.pool_level(level.join(exact.select("layer_id"), "layer_id", "left_semi"), exact, exact=True).unionByName(
-            ch.pool_level(level.join(other.select("layer_id"), "layer_id", "left_semi").select(*ch.GRID_COLS), other)
-        )
-        nxt = store(nxt, f"mip{mip}")
-        store(S.write_chunks(nxt, scales.filter(F.col("mip") == mip), root, compress=True), f"receipts_mip{mip}")
-        stats.append(ch.chunk_stats(nxt))
-        level = nxt
-
+    stats = [ch.chunk_stats(chunks0)] if ingest_only else store_levels(chunks0, scales, root, store)
     extra: dict[str, DataFrame] = {"violations": violations}
     info_extra = None
     if "atlas_mesh" in kinds and not ingest_only:
@@ -259,10 +279,7 @@ def build_layers(jobs: DataFrame, files: DataFrame, marks: DataFrame, kinds, roo
         extra.update(meshes)
     # Metadata is published last, after every chunk of the layer is stored.
     S.write_documents(info_documents(scales, info_extra), root).count()
-    out = stats[0]
-    for s in stats[1:]:
-        out = out.unionByName(s)
-    return BuildResult(ch.summary(out), progress, scales, extra)
+    return BuildResult(ch.summary(reduce(DataFrame.unionByName, stats)), progress, scales, extra)
 
 
 def _meshes(chunks0: DataFrame, scales: DataFrame, root: str, store):

@@ -8,6 +8,8 @@ inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from voxelframe.operators import progress as P
 from voxelframe.operators import pyramid as PY
 from voxelframe.operators import requests as R
 from voxelframe.plans import builds as B
+from voxelframe.plans import resumable as RB
 from voxelframe.session import materializer, run_folder, shares_lineage_cuts, table
 from voxelframe.sources import ingest as I
 from voxelframe.sources import listing as LS
@@ -699,6 +702,18 @@ def build_atlas_mesh_layer(spark, folder):
     return _build(spark, folder, ("atlas_mesh",)).extra["mesh"]
 
 
+def resume_builds_in_place(spark, folder):
+    """Stack builds stopped half-way, finished and repeated in one output folder; progress and totals after each run."""
+    t, root = _t(spark, folder), run_folder(spark, "resumed")
+    store = materializer(run_folder(spark, "resumed-work"))
+    results = []
+    for number, share in enumerate((0.5, 1.0, 1.0), start=1):
+        run = shares_lineage_cuts(RB.resume_builds)(t.stack_jobs, t.source_files, root, store, share)
+        progress = shares_lineage_cuts(RB.folder_progress)(t.stack_jobs, t.source_files, root, run)
+        results.append(store(progress.withColumn("run", F.lit(number)), f"progress-{number}"))
+    return reduce(DataFrame.unionByName, results).select("layer_id", "run", "n_written", "n_marked", "n_voxels", "sum_v", "checksum")
+
+
 @shares_lineage_cuts
 def record_plane_progress(spark, folder):
     """Ingest every accepted request's mip 0 and return the progress marks, earlier ones kept."""

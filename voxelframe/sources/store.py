@@ -13,11 +13,11 @@ never sees half a file.
 from __future__ import annotations
 
 import gzip
-import os
 import uuid
 import zlib
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -343,11 +343,13 @@ def storage_summary(docs: DataFrame, chunk_files: DataFrame) -> DataFrame:
 
 
 def _write_atomic(path: str, payload: bytes) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
+    """Write a whole file at a path or address (such as hdfs://...) and only then give it its name."""
+    system, path = fs.FileSystem.from_uri(path)
+    system.create_dir(path.rpartition("/")[0], recursive=True)
     tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as fh:
-        fh.write(payload)
-    os.replace(tmp, path)
+    with system.open_output_stream(tmp, compression=None) as out:
+        out.write(payload)
+    system.move(tmp, path)
 
 
 def _chunk_writer(root: str, compress: bool):
