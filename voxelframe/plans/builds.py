@@ -116,11 +116,14 @@ def publish_rows(scales: DataFrame) -> DataFrame:
 
 
 def info_documents(scales: DataFrame, extra: DataFrame | None = None) -> DataFrame:
-    """One ``info`` and one ``provenance`` document per layer: layer_id, layer_path, name, doc."""
+    """One ``info`` and one ``provenance`` document per layer: layer_id, layer_path, name, doc.
+
+    Layers start at voxel 0 unless ``scales`` has the columns offset_x, offset_y and offset_z.
+    """
     scale = F.struct(
         F.col("scale_key").alias("key"), F.lit("raw").alias("encoding"),
         F.array("res_x", "res_y", "res_z").alias("resolution"),
-        F.array(F.lit(0), F.lit(0), F.lit(0)).alias("voxel_offset"),
+        F.array(*(F.col(f"offset_{a}") if f"offset_{a}" in scales.columns else F.lit(0) for a in "xyz")).alias("voxel_offset"),
         F.array(F.array("chunk_x", "chunk_y", "chunk_z")).alias("chunk_sizes"),
         F.array("size_x", "size_y", "size_z").alias("size"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelframe.operators import chunks as ch
-from voxelframe.session import cut_lineage
+from voxelframe.session import cut_lineage, materializer, run_folder
 from voxelframe.sources import store as S
 from voxelframe.sources.folders import _with_content, list_tree, read_files
 
@@ -24,7 +24,8 @@ def open_layers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
         F.col("modification_time").alias("modified_at")))
     scales = cut_lineage(S.read_layer_docs(docs))
     listed = files.where("name != 'info'").select(F.col("path").alias("file"), F.substring("path", below, 1 << 30).alias("path"))
-    return docs, scales, S.match_chunk_paths(listed, scales).where("on_grid")
+    # Written as a table: a checkpoint would keep the filters on the names, and joins over them take long to plan.
+    return docs, scales, materializer(run_folder(spark, "listing"))(S.match_chunk_paths(listed, scales).where("on_grid"), "chunks")
 
 
 def layer_chunks(listing: DataFrame) -> DataFrame:
