@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from voxelframe.llm import collocations as co
+from voxelframe.llm import near_duplicates
 from voxelframe.llm.near_duplicates import near_duplicate_groups
 from voxelframe.llm.repeated_text import drop_repeated_text
 from voxelframe.llm.vector_codes import compress_vectors
@@ -126,7 +127,9 @@ def test_codes_name_the_nearest_entries(spark):
     assert compress_vectors(table.limit(0))[0].count() == 0
 
 
-def test_edited_copies_are_grouped_without_losing_a_link(spark):
+@pytest.mark.parametrize("most", [near_duplicates.MOST_MEMBERS, 100])
+def test_edited_copies_are_grouped_without_losing_a_link(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "MOST_MEMBERS", most)
     rng = random.Random(6)
     base = [f"w{rng.randrange(900)}" for _ in range(120)]
 
@@ -146,7 +149,11 @@ def test_edited_copies_are_grouped_without_losing_a_link(spark):
             if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    spark.sparkContext.setJobGroup(f"copies-{most}", "groups edited copies")
     found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=85).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"copies-{most}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < (120 if most == near_duplicates.MOST_MEMBERS else 180)
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 

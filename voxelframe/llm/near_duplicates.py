@@ -7,10 +7,11 @@ few in a million, while those that share no more than a passage hardly ever meet
 are compared with a hub, not with each other: first an estimate from the union of both sketches, then the
 exact overlap of the full shingle sets.
 
-Members of a list that the hub doesn't connect are described by what they lack and add compared with it. Two
-of them can only be linked if they share a good part of these differences, so each one enters new, finer
-lists named by some of its own, and a hub of each list is compared in turn. This goes on until every pair
-that could still join two groups has met. Documents with equal sets are one node throughout.
+Members of a list that the hub doesn't connect are described by what they lack and add compared with it,
+and those of one hub are compared with each other by these differences. Where a hub has too many members for
+that, each one enters new, finer lists named by some of its own differences, as two of them can only be linked
+if they share a good part of these, and a hub of each list is compared in turn. This goes on until every pair that
+could still join two groups has met. Documents with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LISTS, VALUES_PER_LIST = 40, 6
 NOTHING = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: How far below the threshold an estimate may lie: five standard errors of 64 values at 80 %.
 ESTIMATE_MARGIN = 0.25
+#: So many nodes, with so many differences to their hub in all, are compared with each other in one task.
+MOST_MEMBERS, MOST_DIFFERENCES = 4096, 1 << 21
 
 
 def distinct_shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +164,16 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def neighbour_groups(links: DataFrame) -> DataFrame:
+    """(node, component) of linked nodes, where nodes of one component are connected, though not all connected ones share it.
+
+    A node gets the smallest name within two links, so a hub and the nodes linked with it mostly agree.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    return both.join(least.withColumnRenamed("a", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("component"))
+
+
 def differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (hub, node) with the size of the hub's set, what the node lacks of it (``gone``) and what it adds."""
     for side in ("hub", "node"):
@@ -181,6 +194,56 @@ def rebased(pairs: DataFrame, known: DataFrame) -> DataFrame:
     ).dropDuplicates(["hub", "node"])
 
 
+def open_hubs(known: DataFrame, groups: DataFrame) -> DataFrame:
+    """Hubs whose nodes lie in more than one group, and whether these are ``few`` enough for one task."""
+    placed = known.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    few = (F.count("*") <= MOST_MEMBERS) & (F.sum(F.size("gone") + F.size("added")) <= MOST_DIFFERENCES)
+    return placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), few.alias("few")).where(
+        "low < high").select("hub", "few")
+
+
+def links_among(lacking: np.ndarray, sizes: np.ndarray, owner: np.ndarray, values: np.ndarray, group: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links (i, j) that join all groups of nodes which links connect, from the nodes' differences to one set.
+
+    ``lacking`` holds how many values of that set each node lacks less half of the set's size, ``sizes`` how many it has itself.
+    """
+    _, value, holders = np.unique(values, return_inverse=True, return_counts=True)
+    by_value, by_owner = owner[np.argsort(value, kind="stable")], value[np.argsort(owner, kind="stable")]
+    first, begin = np.cumsum(holders) - holders, np.searchsorted(np.sort(owner), np.arange(len(sizes) + 1))
+    _, group, members = np.unique(group, return_inverse=True, return_counts=True)
+    found = []
+    # Two nodes of different groups aren't both in the largest one, whose nodes needn't look for others.
+    for i in np.flatnonzero(group != members.argmax()):
+        held = by_owner[begin[i] : begin[i + 1]]
+        held = held[holders[held] > 1]
+        count_each = holders[held]
+        place = np.repeat(first[held] - np.cumsum(count_each) + count_each, count_each) + np.arange(count_each.sum())
+        both = np.bincount(by_value[place], minlength=len(sizes)) - lacking - lacking[i]
+        near = np.flatnonzero(((100 + percent) * both >= percent * (sizes + sizes[i])) & (group != group[i]))
+        for j in near[np.unique(group[near], return_index=True)[1]]:
+            found.append((i, j))
+            group[group == group[j]] = group[i]
+    return found
+
+
+def member_links(known: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of one hub that join their groups, from their ``differences`` to it."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, group, size, gone, added = (table.column(c).to_numpy() for c in ("node", "component", "size", "n_gone", "n_added"))
+        differences = table.column("differences").combine_chunks()
+        owner, values = np.repeat(np.arange(len(node)), gone + added), differences.flatten().to_numpy()
+        found = np.array(links_among(gone - size / 2, size - gone + added, owner, values, group, percent), dtype=np.int64).reshape(-1, 2)
+        a, b = node[found[:, 0]], node[found[:, 1]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    nodes = known.join(groups, "node", "left").select(
+        "hub", "node", F.coalesce("component", "node").alias("component"), F.col("size").cast("long").alias("size"),
+        F.size("gone").cast("long").alias("n_gone"), F.size("added").cast("long").alias("n_added"), F.concat("gone", "added").alias("differences"))
+    return nodes.groupBy("hub").applyInArrow(compare, "a long, b long")
+
+
 def next_pairs(known: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (base, hub, node) to compare next, from ``differences`` to the last hubs and groups (node, component).
 
@@ -266,20 +329,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     shared, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
     links = stored(pairs.where(100 * shared >= percent * (total - shared)).select("a", "b"), f"{folder}/links")
-    groups = stored(connected(links, f"{folder}/connected"), f"{folder}/groups")
+    groups = stored(neighbour_groups(links), f"{folder}/groups")
 
     placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     pairs = entries.join(unsettled.select("list"), "list").where("node != hub").select("hub", "node").distinct()
     known = stored(differences(pairs, sets), f"{folder}/differences")
     for step in count():
-        pairs = stored(next_pairs(known, groups, percent), f"{folder}/pairs-{step}")
-        if pairs.isEmpty():
+        hubs = stored(open_hubs(known, groups), f"{folder}/open-{step}")
+        found = stored(member_links(known.join(hubs.where("few"), "hub", "left_semi"), groups, percent), f"{folder}/links-{step}")
+        links, many = links.unionByName(found), hubs.where("not few")
+        if many.isEmpty():
             break
+        known = known.join(many, "hub", "left_semi")
+        pairs = stored(next_pairs(known, groups, percent), f"{folder}/pairs-{step}")
         known = stored(rebased(pairs, known), f"{folder}/differences-{step}")
         near = known.where(100 * F.size("gone") + percent * F.size("added") <= (100 - percent) * F.col("size"))
         links = links.unionByName(near.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")))
         groups = stored(connected(links, f"{folder}/connected-{step}"), f"{folder}/groups-{step}")
+    groups = stored(connected(links, f"{folder}/connected"), f"{folder}/components")
 
     out = described.join(nodes, ["name_a", "name_b"], "left")
     out = out.join(groups, "node", "left")
