@@ -62,6 +62,8 @@ def verify_pyramids(scales: DataFrame, chunks: DataFrame) -> DataFrame:
         F.col("layer_path").alias("layer_id"), "mip", "layer_type", *(F.col(f"chunk_{a}") for a in _AXES),
         *(F.floor(F.col(f"res_{a}") / F.col(f"res_below_{a}")).cast("int").alias(f"f{a}") for a in _AXES),
         *(F.col(f"size_below_{a}").alias(f"end_{a}") for a in _AXES))
+    # Levels are few. Unless told, Spark may take the chunks for the smaller table, as it can't know what they hold.
+    steps = F.broadcast(steps)
     above = chunks.join(steps, ["layer_id", "mip"]).select(
         "*", *(F.floor(F.col(f"{a}0") / F.col(f"chunk_{a}")).cast("int").alias(f"t{a}") for a in _AXES), F.lit(True).alias("is_above"))
     # Chunks are cut where the grid of the level above has its borders, so each piece goes to one group.
