@@ -80,6 +80,7 @@ def verify_pyramids(scales: DataFrame, chunks: DataFrame) -> DataFrame:
                       *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_present", "n_checked", "n_wrong")))
 
 
+@vol.few_at_once
 def _cut_to_spans(batches):
     columns = [*ch.CHUNK_COLS, "tx", "ty", "tz"]
     for pdf in batches:
