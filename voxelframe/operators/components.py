@@ -65,6 +65,7 @@ def _pieces(batches):
             yield pd.DataFrame(out)
 
 
+@vol.few_at_once
 def _faces(batches):
     for pdf in batches:
         out = []
