@@ -17,3 +17,9 @@ def test_chunks_are_not_sent_to_every_task(spark, tmp_path):
     plan = verify_pyramids(scales, chunks)._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.splitlines() if "Join [layer_id" in line]
     assert len(joins) == 3 and all("BuildRight" in line for line in joins)
+
+
+def test_pages_of_one_volume_stay_spread_over_tasks(spark):
+    files = spark.createDataFrame([("p", "#", b"")], "path string, _src string, content binary")
+    planes = decode_volumes(spark.createDataFrame([("a", "p", "#")], "layer_id string, path string, _src string"), files)
+    assert re.search(r"Join \[path#\d+, z#\d+\]", planes._jdf.queryExecution().sparkPlan().toString())
