@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,8 @@ import pytest
 
 from tests.tiffs import make_tiff
 from voxelframe.functions.volume import ROWS_TOGETHER
-from voxelframe.operators import chunks, mesh
+from voxelframe.operators import chunks, labels, mesh
+from voxelframe.plans import jobs
 from voxelframe.sources import decode, ingest, store
 
 SLICE = dict(layer_id="a", z=0, path="p", content=make_tiff(np.ones((4, 4), dtype=np.uint16)))
@@ -46,3 +48,22 @@ def test_well_compressed_labels_are_unpacked_by_and_by():
     row = CHUNK | dict(x1=64, y1=64, z1=64, size_x=64, size_y=64, size_z=64, content=gzip.compress(bytes(2 * 64**3)))
     tables = store._read_rows(iter([pd.DataFrame([row] * 50)]))
     assert max(sum(map(len, t.data)) for t in tables) <= ROWS_TOGETHER * 2 * 64**3
+
+
+def test_labels_of_a_large_chunk_are_counted_in_parts():
+    nx, ny, nz = 1024, 1024, 4
+    volume = np.zeros((nz, ny, nx), dtype="<u2")
+    volume[1:3, 5:900, 7:800] = 3
+    chunk = pd.DataFrame([CHUNK | dict(nx=nx, ny=ny, nz=nz, x0=10, y0=20, z0=30, data=volume.tobytes())])
+    tracemalloc.start()
+    found = pd.concat(labels.label_rows(iter([chunk]))).set_index("label")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * volume.size
+    assert found.n_voxels.to_dict() == {0: volume.size - 2 * 895 * 793, 3: 2 * 895 * 793}
+    assert found.loc[3, ["x_min", "x_max", "y_min", "y_max", "z_min", "z_max"]].tolist() == [17, 809, 25, 919, 31, 32]
+
+
+def test_unnamed_labels_are_counted_where_chunks_are_unpacked(spark, small):
+    plan = jobs.unnamed_labels_report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("MapInPandas") == 1
