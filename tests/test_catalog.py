@@ -12,7 +12,8 @@ from tests.tiffs import make_tiff
 from voxelframe.operators import progress as P
 from voxelframe.operators import pyramid as PY
 from voxelframe.operators import requests as R
-from voxelframe.session import table
+from voxelframe.plans.builds import build_layers
+from voxelframe.session import _SHARED_CUTS, shares_lineage_cuts, table
 from voxelframe.sources import listing as LS
 
 T0 = dt.datetime(2026, 3, 1)
@@ -116,3 +117,26 @@ def test_validation_reports_unsupported_objective(spark, schemas):
     files = files_df(spark, schemas, ("/d/0.tif", PLANE))
     rules = {r.rule for r in R.validate_requests(jobs, files).filter(F.col("blocking")).collect()}
     assert "objective" in rules
+
+
+def test_a_build_lists_and_probes_its_sources_once(spark, schemas):
+    good = dict(kind="stitched", objective="4x", z_step_um=2.0)
+    jobs = jobs_df(spark, schemas, dict(good, layer_id="s", source_dir="/d", layer_name="s"),
+                   dict(good, layer_id="rejected", source_dir="/e", layer_name="e", objective="9x"))
+    files = files_df(spark, schemas, ("/d/a.tif", PLANE), ("/d/b.tif", PLANE), ("/e/a.tif", PLANE))
+    marks = spark.createDataFrame([], schemas["plane_marks"])
+
+    class Decoded(Exception):
+        pass
+
+    def store(df, name):
+        if name == "mip0_planes":
+            raise Decoded(df.select("layer_id", "z0").collect(), [set(stored.columns) for _, _, stored in _SHARED_CUTS.get()])
+        return df
+
+    with pytest.raises(Decoded) as stop:
+        shares_lineage_cuts(build_layers)(jobs, files, marks, ("stitched",), "/unused", store)
+    planes, tables = stop.value.args
+    assert sorted(map(tuple, planes)) == [("s", 0), ("s", 1)]
+    assert sum("_local" in columns for columns in tables) == 1
+    assert sum("n_pages" in columns for columns in tables) == 1
