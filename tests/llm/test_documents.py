@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from voxelframe.llm import phrase_index
 from voxelframe.llm.chat_format import canonical_turns, chat_round_trip, format_chat, read_chat
 from voxelframe.llm.line_dedup import PerfectHash, drop_repeated_lines
 from voxelframe.llm.near_duplicates import distinct_shingles, list_names, near_duplicate_groups
@@ -23,6 +24,7 @@ from voxelframe.llm.packing import pack_documents
 from voxelframe.llm.phrase_index import build_index, contamination, phrase_starts
 from voxelframe.llm.quality_attention import score_quality, train
 from voxelframe.llm.secret_ledger import RULES, Rule, scan_versions
+from voxelframe.llm.storage import stored
 from voxelframe.llm.toxicity_compression import score_toxicity
 from voxelframe.llm.toxicity_compression import train as train_toxicity
 from voxelframe.llm.unigram_counts import count_tokens, zipf_vocabulary
@@ -138,6 +140,23 @@ def test_contamination_matches_brute_force(spark, docs, empty):
     assert not contamination(docs, items.limit(0)).where("contaminated").count()
 
 
+def test_texts_without_candidates_are_left_out_before_the_shuffle(spark, tmp_path, monkeypatch):
+    plans, setting = {}, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(setting)
+
+    def planned(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, path)
+
+    items = spark.createDataFrame([(1, PROSE[3])], "item_id long, text string")
+    rows = [(None, PROSE[3]), (None, None), (5, PROSE[3]), (5, PROSE[3]), (5, "other text"), (5, None), (6, ""), (7, PROSE[0])]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), f"{tmp_path}/docs")
+    monkeypatch.setattr(phrase_index, "stored", planned)
+    found = contamination(docs, items).collect()
+    assert "might_contain" in plans["matched"] and spark.conf.get(setting) == before
+    assert Counter((r.doc_id, r.text, r.n_hit) for r in found) == Counter((key, text, 120 * (text == PROSE[3])) for key, text in rows)
+
+
 def test_proximity_finds_words_that_are_apart(spark, tmp_path):
     docs = spark.createDataFrame([(1, "alpha x beta"), (2, "alpha beta"), (3, "alpha x x x x x beta")], "key long, text string")
     wanted = spark.createDataFrame([(7, ["alpha", "beta"])], "phrase_id long, phrase array<string>")

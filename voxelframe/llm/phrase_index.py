benchmark_contamination: leave out texts without candidates before the shuffle

Symptom: Finding benchmark passages shuffled more data than it read, and in proportion to the input.
Evidence: 583 of 710 MB shuffled on 0.51 GB were whole texts sent to the comparison with candidates, which 6,884 of 256,410 documents have.
Fix: Spark's Bloom filter of the documents with candidates, fixed in size, now drops the other texts where they are read; nothing is broadcast for this join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 642 -> 513 s, shuffle 0.76 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 37 -> 40 MB; at 6 GB of input CPU 3650 -> 3266 s, shuffle 7.63 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 29.72 -> 29.74 GB, longest task 140 -> 182 s, peak JVM execution memory of a task 44 -> 40 MB; with hot keys, at 0.6 GB of input CPU 368 -> 359 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 44 -> 40 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voxelframe.llm.storage import documents_table, shared_folder, stored
+from voxelframe.llm.storage import bloom_filtered_joins, documents_table, shared_folder, stored
 
 #: What parts words: ASCII other than letters and digits. All other characters are part of words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -99,12 +99,14 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, percent: in
     own = words(F.translate("text", UPPER, LOWER))
     exact = F.filter("candidates", lambda c: F.slice(F.col("own"), c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
     hit = F.flatten(F.transform("exact", lambda c: F.sequence(c["start"], c["start"] + F.size(c["phrase"]) - 1)))
-    matched = (docs.select("key", "text").join(found.hint("shuffle_hash"), "key")
+    # Few documents have candidates. The others are left out before texts are shuffled; Spark plans that only for a side with a condition.
+    matched = (docs.select("key", "text").join(found.where("size(candidates) > 0").hint("shuffle_hash"), "key")
                .withColumn("own", own).withColumn("exact", exact)
                .select("key", F.xxhash64("text").alias("text_hash"), F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
                        F.array_sort(F.array_distinct(F.flatten(F.col("exact.items")))).alias("item_ids"))
                .dropDuplicates(["key", "text_hash"]))
-    matched = stored(matched, f"{folder}/matched").where("n_hit > 0")
+    with bloom_filtered_joins(docs.sparkSession):
+        matched = stored(matched, f"{folder}/matched").where("n_hit > 0")
     counted = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("n_words", F.coalesce(F.size(words(F.col("text"))), F.lit(0)).cast("long"))
     out = counted.join(matched, ["key", "text_hash"], "left").drop("key", "text_hash")
     return (out.withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
