@@ -165,6 +165,19 @@ def test_proximity_finds_words_that_are_apart(spark, tmp_path):
     assert {r.key for r in phrase_starts(index, wanted, f"{tmp_path}/near", slack=2).collect()} == {1, 2}
 
 
+def test_overlapping_phrases_share_a_lookup(spark, tmp_path):
+    text = "a a b rare word a b a b a".split()
+    docs = spark.createDataFrame([(1, " ".join(text)), (1, " ".join(text)), (2, " ".join(text[3:])), (3, None)], "key long, text string")
+    docs = docs.union(spark.createDataFrame([(9, "a b " * 20)], "key long, text string"))
+    wanted = spark.createDataFrame([(i, text[i : i + 5]) for i in range(4)], "phrase_id long, phrase array<string>")
+    index = build_index(docs, f"{tmp_path}/index")
+    for slack in (0, 1):
+        starts = {(r.key, r.phrase_id, r.start) for r in phrase_starts(index, wanted, f"{tmp_path}/{slack}", slack).collect()}
+        assert starts == {(1, i, i) for i in range(4)} | {(2, i, i - 3) for i in range(3 - slack, 4)}
+        # "rare" and "word" are the rarest words of all four phrases.
+        assert spark.read.parquet(f"{tmp_path}/{slack}/anchors").count() == 2
+
+
 def test_token_counts_match_the_tokenizer(docs, empty):
     from tokenizers import Tokenizer, models, pre_tokenizers
 

benchmark_contamination: look up the rarest words once for overlapping phrases

Symptom: Looking up phrases in the word index shuffled many more rows than there are places where their words meet.
Evidence: Runs of 13 words of one passage mostly share their two rarest words, yet each run sent its own rows: 1,053,921 on 0.10 GB.
Fix: Phrases with the same rarest words, equally far apart, are looked up together and told apart after the lists agree.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 642 -> 513 s, shuffle 0.76 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 37 -> 40 MB; at 6 GB of input CPU 3650 -> 3266 s, shuffle 7.63 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 29.72 -> 29.74 GB, longest task 140 -> 182 s, peak JVM execution memory of a task 44 -> 40 MB; with hot keys, at 0.6 GB of input CPU 368 -> 359 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 44 -> 40 MB.

@@ -57,22 +57,28 @@ def phrase_starts(index: DataFrame, wanted: DataFrame, folder: str, slack: int =
     frequency = index.join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("postings"))
     rank = F.row_number().over(Window.partitionBy("phrase_id").orderBy("postings", "place"))
     ranked = terms.join(frequency, "term", "left").withColumn("postings", F.coalesce("postings", F.lit(0))).withColumn("rank", rank)
+    rarest = F.array_sort(F.collect_list(F.when(F.col("rank") <= RAREST, F.struct("rank", "term", "place"))))
     # A phrase with a word that no document holds has no match.
-    possible = ranked.groupBy("phrase_id").agg(F.min("postings").alias("fewest"), F.least(F.count("*"), F.lit(RAREST)).alias("lists"))
-    anchors = stored(ranked.where(F.col("rank") <= RAREST).join(possible.where("fewest > 0"), "phrase_id")
-                     .select("term", "phrase_id", "place", "rank", "lists"), f"{folder}/anchors")
-    hits = index.join(anchors, "term").select("key", "phrase_id", "rank", "lists", (F.col("position") - F.col("place")).alias("start"))
-    hits = hits.where(f"start >= {-slack}")
+    possible = ranked.groupBy("phrase_id").agg(F.min("postings").alias("fewest"), rarest.alias("rarest")).where("fewest > 0")
+    # Overlapping phrases mostly have the same rarest words, equally far apart. Such a pattern is looked up once for all of them.
+    place = F.col("rarest")[0]["place"]
+    pattern = F.transform("rarest", lambda w: F.struct(w["rank"], w["term"], (w["place"] - place).alias("offset")))
+    patterns = stored(possible.select("phrase_id", place.alias("place"), pattern.alias("pattern"))
+                      .withColumn("pattern_id", F.xxhash64("pattern")), f"{folder}/patterns")
+    anchors = stored(patterns.dropDuplicates(["pattern_id"]).select("pattern_id", F.size("pattern").alias("lists"), F.inline("pattern")), f"{folder}/anchors")
+    hits = index.join(anchors, "term").select("key", "pattern_id", "rank", "lists", (F.col("position") - F.col("offset")).alias("at"))
+    places = patterns.select("pattern_id", "phrase_id", "place")
     if not slack:
         # Repeated rows of a document repeat its postings, so the lists are counted, not the hits.
         found = F.expr("bit_count(bit_or(shiftleft(1, rank)))").alias("found")
-        return (hits.groupBy("key", "phrase_id", "start").agg(found, F.first("lists").alias("lists"))
-                .where("found = lists").select("key", "phrase_id", "start"))
-    hits = hits.withColumn("cell", F.floor(F.col("start") / (slack + 1)))
+        agreed = hits.groupBy("key", "pattern_id", "at").agg(found, F.first("lists").alias("lists")).where("found = lists")
+        return agreed.join(places, "pattern_id").select("key", "phrase_id", (F.col("at") - F.col("place")).alias("start")).where("start >= 0")
+    hits = hits.withColumn("cell", F.floor(F.col("at") / (slack + 1)))
     first = hits.where("rank = 1").withColumn("cell", F.explode(F.array(*(F.col("cell") + d for d in (-1, 0, 1)))))
-    second = hits.where("rank = 2").select("key", "phrase_id", "cell", F.col("start").alias("other"))
-    near = first.join(second, ["key", "phrase_id", "cell"], "left").where(f"lists = 1 or abs(start - other) <= {slack}")
-    return near.select("key", "phrase_id", "start").distinct()
+    second = hits.where("rank = 2").select("key", "pattern_id", "cell", F.col("at").alias("other"))
+    near = first.join(second, ["key", "pattern_id", "cell"], "left").where(f"lists = 1 or abs(at - other) <= {slack}")
+    near = near.join(places, "pattern_id").where(f"least(at, other) - place >= {-slack}")
+    return near.select("key", "phrase_id", (F.col("at") - F.col("place")).alias("start")).distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, percent: int = 5) -> DataFrame:
